@@ -12,6 +12,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Columns of Spark's binaryFile source.
+BINARY_FILE = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
 
 
 def _relative_name(path: Column, root: str) -> Column:
@@ -54,6 +65,7 @@ def stream_log_files(spark: SparkSession, root: str, pattern: str = "*.log", max
     """New files under ``root`` as a stream of ``file_name, line``; each file is read once."""
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE)
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
     )
