@@ -41,7 +41,7 @@ def parse(value):
     """(parsed, fields) of one log value."""
     if value is None:
         return False, {k: None for k in FIELDS}
-    text = value[1:] if value.startswith("﻿") else value
+    text = value[1:] if value.startswith("\ufeff") else value
     try:
         doc = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     except (ValueError, RecursionError):
