@@ -21,7 +21,12 @@ from topup_analytics.sinks.versioned import append_version, next_version, read_l
 from topup_analytics.sources import tables
 from topup_analytics.sources.dictionary import ProvinceDimension, load_dimension
 
-FACT_KEY = ["file_name"]
+# Columns of the landing table: facts and rejects side by side, partitioned by kind and day.
+LANDING_SCHEMA = (
+    "file_name string, request_id string, hour_key string, minute_key string, province string, "
+    "is_success int, fee double, is_paid int, latency_ms long, line string, reason string, "
+    "write_version long, kind string, day_key string"
+)
 
 
 def _kept_file_facts(lines: DataFrame) -> DataFrame:
@@ -91,11 +96,12 @@ class BackfillOutputs:
         return f"{self.out_dir}/reports/{name}"
 
     def facts(self) -> DataFrame:
-        df = read_latest(self.spark, self.landing + "/kind=fact")
+        df = read_latest(self.spark, self.landing + "/kind=fact", schema=LANDING_SCHEMA)
         return df.select("file_name", *FACT_COLUMNS)
 
     def rejects(self) -> DataFrame:
-        return read_latest(self.spark, self.landing + "/kind=reject").select("file_name", "line", "reason")
+        rejects = read_latest(self.spark, self.landing + "/kind=reject", schema=LANDING_SCHEMA)
+        return rejects.select("file_name", "line", "reason")
 
     def report(self, name: str) -> DataFrame:
         return read_latest(self.spark, self.report_path(name))

@@ -44,7 +44,9 @@ class ParquetBatchTable:
         append_version(with_batch_id(df, batch_id), self.path, partition_by=["batch_id"])
 
     def read(self) -> DataFrame:
-        return read_latest(self.spark, self.path, scope=["batch_id"])
+        rows = read_latest(self.spark, self.path, scope=["batch_id"])
+        return rows.select(F.col("batch_id").cast("long").alias("batch_id"),
+                           *[c for c in rows.columns if c != "batch_id"])
 
 
 class JdbcBatchTable:

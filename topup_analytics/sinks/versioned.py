@@ -54,5 +54,12 @@ def latest_rows(table: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def read_latest(spark: SparkSession, path: str, scope: Sequence[str] = ()) -> DataFrame:
-    return latest_rows(spark.read.parquet(path), scope)
+def read_latest(spark: SparkSession, path: str, scope: Sequence[str] = (), schema: str | None = None) -> DataFrame:
+    """The latest rows of the table at ``path``.
+
+    Give ``schema`` (including ``write_version`` and any partition columns) for
+    tables partitioned by text keys, so that folder names such as ``20260301``
+    are read back as text rather than as numbers.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return latest_rows(reader.parquet(path), scope)
