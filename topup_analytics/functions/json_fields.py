@@ -37,6 +37,20 @@ _JSON_OPTIONS = {
 _JSON_SPACE = "[\\t\\n\\r ]*"
 
 
+def _document(value: Column) -> tuple[Column, Column]:
+    """The parsed JSON document and whether the text is shaped like one object."""
+    text = F.regexp_replace(value, "^\ufeff", "")
+    doc = F.from_json(text, _JSON_SCHEMA, _JSON_OPTIONS)
+    shape = text.rlike("^" + _JSON_SPACE + "\\{") & text.rlike("\\}" + _JSON_SPACE + "$")
+    return doc, shape
+
+
+def _fields(doc: Column, shape: Column) -> Column:
+    parsed = F.coalesce(doc.isNotNull() & doc[_CORRUPT].isNull() & shape, F.lit(False))
+    fields = [F.when(parsed, doc[member]).alias(name) for name, member in LOG_FIELDS]
+    return F.struct(parsed.alias("parsed"), *fields)
+
+
 def log_fields_struct(value: Column) -> Column:
     """A struct of ``parsed`` and the seven log fields, parsed from ``value``.
 
@@ -45,24 +59,18 @@ def log_fields_struct(value: Column) -> Column:
     and bare literals are not objects; their fields are all null. ``{}`` is an object
     whose fields are all null.
     """
-    text = F.regexp_replace(value, "^\ufeff", "")
-    doc = F.from_json(text, _JSON_SCHEMA, _JSON_OPTIONS)
-    parsed = (
-        doc.isNotNull()
-        & doc[_CORRUPT].isNull()
-        & text.rlike("^" + _JSON_SPACE + "\\{")
-        & text.rlike("\\}" + _JSON_SPACE + "$")
-    )
-    parsed = F.coalesce(parsed, F.lit(False))
-    fields = [F.when(parsed, doc[member]).alias(name) for name, member in LOG_FIELDS]
-    return F.struct(parsed.alias("parsed"), *fields)
+    return _fields(*_document(value))
 
 
 def with_log_fields(df, value_col: str = "value"):
     """Append ``parsed`` and the seven log fields to ``df``, parsing each line once.
 
-    The struct is unpacked through a one-element ``inline`` so that the optimizer
-    cannot copy the JSON parse into every later filter or projection that reads
-    a field: each line is parsed exactly once per query.
+    The JSON document is parsed into a column first; the fields are then unpacked
+    by a one-element ``inline`` that reads only that column. The generator is a
+    barrier the optimizer does not inline through, so filters and projections
+    on the fields never copy the JSON parse: the plan holds one ``from_json``.
     """
-    return df.select("*", F.inline(F.array(log_fields_struct(F.col(value_col)))))
+    doc, shape = _document(F.col(value_col))
+    staged = df.select("*", doc.alias("_doc"), shape.alias("_shape"))
+    unpacked = staged.select("*", F.inline(F.array(_fields(F.col("_doc"), F.col("_shape")))))
+    return unpacked.drop("_doc", "_shape")

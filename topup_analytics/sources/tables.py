@@ -19,14 +19,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives as fewer splits than the cluster has cores.
+
+    A large log arrives as thousands of file splits and is left as it is. A
+    small one (a single Parquet row group is a single split) would parse all
+    its JSON in one task; a round-robin repartition of that small input lets
+    every core parse.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log topic as landed records: ``topic, partition, offset, arrival_ts, value``."""
-    return read_table(spark, data_dir, TOPIC_LOG)
+    return spread_small_input(read_table(spark, data_dir, TOPIC_LOG))
 
 
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived log lines as ``file_name, line``."""
-    return read_table(spark, data_dir, LOG_FILES)
+    return spread_small_input(read_table(spark, data_dir, LOG_FILES))
 
 
 def province_lines(spark: SparkSession, data_dir: str) -> DataFrame:
