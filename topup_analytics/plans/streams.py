@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from topup_analytics.operators import facts as fact_ops
 from topup_analytics.operators import reports
 from topup_analytics.operators.classify import classify_records, kept_records, rejected_records
-from topup_analytics.schemas import FACT_COLUMNS, RECORD_KEY
+from topup_analytics.schemas import FACT_COLUMNS, FACT_TABLE_DDL, RECORD_KEY
 from topup_analytics.sinks.keyvalue import TableHashStore, publish_daily_totals
 from topup_analytics.sinks.relational import ParquetBatchTable
 from topup_analytics.sources.dictionary import ProvinceDimension
@@ -145,7 +145,7 @@ def land_facts(
     facts = _kept_facts(source.read(spark), dimension).select(*RECORD_KEY, *FACT_COLUMNS)
     writer = facts.writeStream.format("parquet").option("path", path).partitionBy("day_key")
     runner.run(writer, _checkpoint(out_dir, "facts"), trigger_interval)
-    return spark.read.parquet(path).select(*RECORD_KEY, *FACT_COLUMNS)
+    return spark.read.schema(FACT_TABLE_DDL).parquet(path).select(*RECORD_KEY, *FACT_COLUMNS)
 
 
 def land_rejects(spark: SparkSession, source: LogSource, out_dir: str, trigger_interval: str | None = None):

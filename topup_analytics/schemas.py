@@ -44,3 +44,9 @@ REJECT_COLUMNS = ["value", "reason"]
 
 # The measures every time-keyed volume report carries.
 MEASURES = ["orders", "money", "successes", "total_latency_ms", "paid_orders"]
+
+# The fact table of topic records as stored, partitioned by day_key (read back with these types).
+FACT_TABLE_DDL = (
+    "topic string, partition int, offset bigint, request_id string, hour_key string, minute_key string, "
+    "province string, is_success int, fee double, is_paid int, latency_ms bigint, day_key string"
+)
