@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topup_analytics.schemas import TOPIC_RECORD
+from topup_analytics.sources.dictionary import BROADCAST_ROW_LIMIT
 
 RUN_COL = "publish_run"
 
@@ -60,7 +61,10 @@ class LandedTopic:
             task.alias("partition"),
             (F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)).alias("_seq"),
         )
-        ends = F.broadcast(self._end_offsets().where(F.col("topic") == F.lit(topic)).drop("topic"))
+        ends = self._end_offsets().where(F.col("topic") == F.lit(topic)).drop("topic")
+        # One row per partition already landed: broadcast within the checked bound.
+        if ends.count() <= BROADCAST_ROW_LIMIT:
+            ends = F.broadcast(ends)
         records = numbered.join(ends, on="partition", how="left").select(
             F.lit(topic).alias("topic"),
             F.col("partition").cast("int").alias("partition"),
