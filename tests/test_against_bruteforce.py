@@ -214,3 +214,21 @@ def test_archive_reports(spark, data_dir, oracle):
     both = bf.group_sum(oracle["facts"] + oracle["file_facts"], ["day_key"],
                         ("orders", "money", "successes", "total_latency_ms"))
     _same(_keyed(backfill.combined_daily_kpis_job(spark, data_dir), 1), {k: tuple(v.values()) for k, v in both.items()})
+
+
+def test_arrival_delays_within_bounds(spark, data_dir, oracle):
+    delays = collections.defaultdict(list)
+    for f in oracle["facts"]:
+        minute = dt.datetime.strptime(f["minute_key"], "%Y%m%d%H%M").replace(tzinfo=dt.timezone.utc)
+        delays[f["day_key"]].append(int((f["arrival_ts"] - minute).total_seconds()))
+    got = {r.day_key: r for r in diagnostics.arrival_delay_quantiles_daily_job(spark, data_dir).collect()}
+    assert set(got) == set(delays)
+    for day, values in delays.items():
+        values.sort()
+        n = len(values)
+        row = got[day]
+        assert row.orders == n and row.max_delay_s == values[-1]
+        for q, v in ((0.5, row.p50_delay_s), (0.9, row.p90_delay_s), (0.99, row.p99_delay_s)):
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topup_analytics.functions.times import day_key_number, utc_day_number
+from topup_analytics.functions.times import day_key_number, epoch_millis, utc_day_number
+from topup_analytics.operators.classify import REJECT_REASONS
 
 # Relative standard deviation asked of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -81,3 +82,39 @@ def latency_quantiles_daily(kept: DataFrame, accuracy: int = QUANTILE_ACCURACY)
             F.col("_q")[2].cast("long").alias("p99_ms"),
         )
     )
+
+
+def arrival_delay_quantiles_daily(kept: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per request day: how long after their request minute kept orders arrived, in seconds.
+
+    Approximate 50th, 90th and 99th percentiles and the exact largest delay; a long
+    tail means the day's running totals keep changing for that long.
+    """
+    minute_ms = epoch_millis(F.concat(F.col("minute_key"), F.lit("00000")))
+    delay = ((F.unix_millis(F.col("arrival_ts")) - minute_ms) / F.lit(1000)).cast("long")
+    q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
+    return (
+        kept.groupBy("day_key")
+        .agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"), F.max(delay).alias("max_delay_s"))
+        .select(
+            "day_key",
+            "orders",
+            F.col("_q")[0].alias("p50_delay_s"),
+            F.col("_q")[1].alias("p90_delay_s"),
+            F.col("_q")[2].alias("p99_delay_s"),
+            "max_delay_s",
+        )
+    )
+
+
+def reject_reasons_by_partition(classified: DataFrame) -> DataFrame:
+    """Rejected records per topic partition and reason, with the offsets they span."""
+    return (
+        classified.where(F.col("outcome").isin(*REJECT_REASONS))
+        .groupBy("topic", "partition", F.col("outcome").alias("reason"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+        )
+    )

@@ -111,7 +111,10 @@ def run_backfill(spark: SparkSession, lines: DataFrame, dimension: ProvinceDimen
     """Land facts and rejects of ``lines`` and write every batch report under ``out_dir``."""
     outputs = BackfillOutputs(spark, out_dir)
     version = next_version()
-    append_version(_landing_rows(lines, dimension), outputs.landing, version, partition_by=["kind", "day_key"])
+    # Rebalance on the folder keys: adaptive execution cuts each day into advisory-size
+    # pieces, so every task writes few, large files and a busy day is not one task.
+    landing = _landing_rows(lines, dimension).hint("rebalance", "kind", "day_key")
+    append_version(landing, outputs.landing, version, partition_by=["kind", "day_key"])
     facts = outputs.facts()
     built = {
         "hourly_province_failures": reports.hourly_province_failures(facts),

@@ -236,3 +236,8 @@ RESUMED_DAILY_KPIS_SQL = (
     "ON l.topic = s.topic AND l.\"partition\" = s.\"partition\" WHERE l.\"offset\" >= s.start_offset),"
     f"{_CLASSIFY}\n{_DAILY}"
 )
+REJECT_REASONS_BY_PARTITION_SQL = _log(
+    'SELECT topic, "partition", outcome AS reason, count(*) AS records, min("offset") AS first_offset, '
+    f'max("offset") AS last_offset FROM classified WHERE outcome IN ({_REJECT_REASONS}) '
+    'GROUP BY topic, "partition", outcome'
+)

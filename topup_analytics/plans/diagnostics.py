@@ -48,6 +48,14 @@ def latency_quantiles_daily_job(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.latency_quantiles_daily(_kept(spark, data_dir))
 
 
+def arrival_delay_quantiles_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.arrival_delay_quantiles_daily(_kept(spark, data_dir))
+
+
+def reject_reasons_by_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reject_reasons_by_partition(classify_records(tables.topic_records(spark, data_dir)))
+
+
 def province_dictionary_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary_conflicts(tables.province_lines(spark, data_dir))
 
