@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from topup_analytics.operators import facts as fact_ops
 from topup_analytics.operators import reports
 from topup_analytics.plans import backfill, batch, diagnostics
 from topup_analytics.sources import tables
@@ -20,8 +21,9 @@ def _optimized(df) -> str:
 
 def test_one_json_parse_and_pruned_scan(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
-    for df in (batch.daily_kpis_job(spark, data_dir), batch.order_facts_job(spark, data_dir),
-               batch.log_rejects_job(spark, data_dir), diagnostics.log_outcome_counts_job(spark, data_dir)):
+    records = tables.topic_records(spark, data_dir)
+    for df in (batch.daily_kpis_job(spark, data_dir), batch.log_facts(spark, data_dir),
+               fact_ops.log_rejects(records), diagnostics.log_outcome_counts_job(spark, data_dir)):
         plan = _optimized(df)
         assert plan.count("from_json(") == 1, plan
         physical = _plan(df)

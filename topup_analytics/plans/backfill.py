@@ -14,19 +14,15 @@ from pyspark.sql import functions as F
 
 from topup_analytics.operators import facts as fact_ops
 from topup_analytics.operators import reports
-from topup_analytics.operators.classify import KEPT, REJECT_REASONS, classify_records, kept_records, rejected_records
+from topup_analytics.operators.classify import classify_records, kept_records, rejected_records
+from topup_analytics.plans.landing import LandedLog, land_log
 from topup_analytics.runtime import new_run_dir
-from topup_analytics.schemas import FACT_COLUMNS
 from topup_analytics.sinks.versioned import append_version, next_version, read_latest
 from topup_analytics.sources import tables
 from topup_analytics.sources.dictionary import ProvinceDimension, load_dimension
 
-# Columns of the landing table: facts and rejects side by side, partitioned by kind and day.
-LANDING_SCHEMA = (
-    "file_name string, request_id string, hour_key string, minute_key string, province string, "
-    "is_success int, fee double, is_paid int, latency_ms long, line string, reason string, "
-    "write_version long, kind string, day_key string"
-)
+# The column that identifies an archived line's source.
+FILE_KEY = ["file_name"]
 
 
 def _kept_file_facts(lines: DataFrame) -> DataFrame:
@@ -58,26 +54,6 @@ def combined_daily_kpis(records: DataFrame, lines: DataFrame) -> DataFrame:
     return reports.daily_kpis(both)
 
 
-def _landing_rows(lines: DataFrame, dimension: ProvinceDimension) -> DataFrame:
-    """One row per input line that is kept or rejected, tagged with ``kind``."""
-    classified = classify_records(lines, value_col="line")
-    enriched = fact_ops.attach_province(
-        fact_ops.with_time_keys(fact_ops.with_latency(fact_ops.with_outcomes(classified))), dimension
-    )
-    kind = F.when(F.col("outcome") == F.lit(KEPT), F.lit("fact")).when(
-        F.col("outcome").isin(*REJECT_REASONS), F.lit("reject")
-    )
-    is_fact = kind == F.lit("fact")
-    cols = [F.col("file_name")]
-    cols += [F.when(is_fact, F.col(c)).alias(c) for c in FACT_COLUMNS]
-    cols += [
-        F.when(~is_fact, F.col("line")).alias("line"),
-        F.when(~is_fact, F.col("outcome")).alias("reason"),
-        kind.alias("kind"),
-    ]
-    return enriched.select(*cols).where(kind.isNotNull())
-
-
 class BackfillOutputs:
     """Where a backfill writes, and how to read each output back."""
 
@@ -92,16 +68,18 @@ class BackfillOutputs:
     def landing(self) -> str:
         return f"{self.out_dir}/landing"
 
+    @property
+    def landed(self) -> LandedLog:
+        return LandedLog(self.spark, self.landing, FILE_KEY, "line")
+
     def report_path(self, name: str) -> str:
         return f"{self.out_dir}/reports/{name}"
 
     def facts(self) -> DataFrame:
-        df = read_latest(self.spark, self.landing + "/kind=fact", schema=LANDING_SCHEMA)
-        return df.select("file_name", *FACT_COLUMNS)
+        return self.landed.facts()
 
     def rejects(self) -> DataFrame:
-        rejects = read_latest(self.spark, self.landing + "/kind=reject", schema=LANDING_SCHEMA)
-        return rejects.select("file_name", "line", "reason")
+        return self.landed.rejects()
 
     def report(self, name: str) -> DataFrame:
         return read_latest(self.spark, self.report_path(name))
@@ -111,11 +89,7 @@ def run_backfill(spark: SparkSession, lines: DataFrame, dimension: ProvinceDimen
     """Land facts and rejects of ``lines`` and write every batch report under ``out_dir``."""
     outputs = BackfillOutputs(spark, out_dir)
     version = next_version()
-    # Rebalance on the folder keys: adaptive execution cuts each day into advisory-size
-    # pieces, so every task writes few, large files and a busy day is not one task.
-    landing = _landing_rows(lines, dimension).hint("rebalance", "kind", "day_key")
-    append_version(landing, outputs.landing, version, partition_by=["kind", "day_key"])
-    facts = outputs.facts()
+    facts = land_log(spark, lines, dimension, outputs.landing, FILE_KEY, "line", version).facts()
     built = {
         "hourly_province_failures": reports.hourly_province_failures(facts),
         "province_ranking": reports.province_ranking(facts),
@@ -133,8 +107,12 @@ def backfill_daily_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_daily_kpis(tables.archived_lines(spark, data_dir))
 
 
-def file_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return file_rejects(tables.archived_lines(spark, data_dir))
+def file_rejects_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine the archive's bad lines (with the facts beside them) and read the quarantine back."""
+    dimension = load_dimension(spark, tables.province_lines(spark, data_dir))
+    landed = land_log(spark, tables.archived_lines(spark, data_dir), dimension,
+                      out_dir or new_run_dir(spark, "archive-landing"), FILE_KEY, "line")
+    return landed.rejects()
 
 
 def combined_daily_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from topup_analytics.operators import facts as fact_ops
 from topup_analytics.operators import parse as parse_ops
 from topup_analytics.operators import reports
-from topup_analytics.schemas import FACT_COLUMNS, RECORD_KEY
+from topup_analytics.plans.landing import LandedLog, land_log
+from topup_analytics.runtime import new_run_dir
+from topup_analytics.schemas import RECORD_KEY
 from topup_analytics.sources import tables
 from topup_analytics.sources.dictionary import ProvinceDimension, load_dimension, province_dictionary
 
@@ -53,8 +55,15 @@ def filter_interface_ok_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_ops.filter_interface_ok(tables.topic_records(spark, data_dir))
 
 
+def land_topic_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> LandedLog:
+    """Land the log's facts (partitioned by day) and its quarantine in one pass."""
+    return land_log(spark, tables.topic_records(spark, data_dir), dimension_from(spark, data_dir),
+                    out_dir or new_run_dir(spark, "log-landing"), RECORD_KEY, "value")
+
+
 def log_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fact_ops.log_rejects(tables.topic_records(spark, data_dir))
+    """Quarantine the log's bad records with their first failing reason; read the quarantine back."""
+    return land_topic_log(spark, data_dir).rejects()
 
 
 def order_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +79,8 @@ def order_time_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_facts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return log_facts(spark, data_dir).select(*RECORD_KEY, *FACT_COLUMNS)
+    """Write the fact table (partitioned by day) and the quarantine; read the facts back."""
+    return land_topic_log(spark, data_dir).facts()
 
 
 def province_dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
