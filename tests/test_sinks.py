@@ -53,6 +53,8 @@ def test_position_store_upsert(spark, data_root, tmp_path):
     new = {(r.group_id, r.field): r.next_offset for r in update.collect()}
     old = {(r.group_id, r.field): r.next_offset for r in snapshot.collect()}
     assert dict(((g, f), v) for g, f, v in once) == {**old, **new}
+    reopened = TablePositionStore(spark, snapshot, str(tmp_path / "updates"))
+    assert sorted(tuple(r) for r in reopened.read().collect()) == once
 
 
 def test_stored_positions_split_at_last_hyphen(spark):

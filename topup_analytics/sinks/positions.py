@@ -9,26 +9,37 @@ store as it was, and an interrupted update never loses the previous positions.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topup_analytics.sinks.versioned import VERSION_COL, append_version, latest_rows
 
+_UPDATES_DDL = f"group_id string, field string, next_offset string, {VERSION_COL} bigint"
+
 
 class TablePositionStore:
+    """Positions of consumer groups: a read-only snapshot plus appended updates under ``updates_path``."""
+
     def __init__(self, spark: SparkSession, snapshot: DataFrame, updates_path: str):
         self.spark = spark
         self.snapshot = snapshot.select("group_id", "field", "next_offset")
         self.updates_path = updates_path
-        self._has_updates = False
 
     def write(self, rows: DataFrame) -> None:
         """Store ``group_id, field, next_offset`` rows, replacing the same group and field."""
         append_version(rows.select("group_id", "field", "next_offset"), self.updates_path)
-        self._has_updates = True
+
+    def _updates(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_UPDATES_DDL).parquet(self.updates_path)
+        except AnalysisException:
+            return None
 
     def read(self) -> DataFrame:
+        """The current store: the newest value of every group and field."""
         base = self.snapshot.withColumn(VERSION_COL, F.lit(0).cast("long"))
-        if self._has_updates:
-            base = base.unionByName(self.spark.read.parquet(self.updates_path))
+        updates = self._updates()
+        if updates is not None:
+            base = base.unionByName(updates)
         return latest_rows(base, scope=["group_id", "field"]).dropDuplicates(["group_id", "field"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ class LandedTopic:
     def _end_offsets(self) -> DataFrame:
         try:
             landed = self.spark.read.schema(TOPIC_RECORD).parquet(self.path)
-        except Exception:
+        except AnalysisException:
             return self.spark.createDataFrame([], "topic string, partition int, end_offset long")
         return landed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
 

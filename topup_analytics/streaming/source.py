@@ -38,7 +38,8 @@ class LogSource:
     def read(self, spark: SparkSession) -> DataFrame:
         if self.kafka_options:
             reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
-            reader = reader.option("failOnDataLoss", "false").options(**self.kafka_options)
+            # Fail rather than skip records the brokers deleted before they were read.
+            reader = reader.option("failOnDataLoss", "true").options(**self.kafka_options)
             if self.max_records_per_trigger:
                 reader = reader.option("maxOffsetsPerTrigger", str(self.max_records_per_trigger))
             raw = reader.load()
