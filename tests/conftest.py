@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -17,8 +16,6 @@ def spark():
         **{"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "4"},
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="topup-tests-"))
     yield session
 
 

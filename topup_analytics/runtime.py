@@ -40,21 +40,27 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+# Folders made for local sessions that name no checkpoint folder, by application id.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and outputs, from ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a new temporary folder, which is
-    then recorded in the session. A cluster session without it is an error.
+    A local session without the setting gets a new temporary folder (once per
+    application), which also becomes its ``DataFrame.checkpoint()`` folder. A
+    cluster session without the setting is an error: executors need a folder
+    they all reach.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    if sc.applicationId not in _LOCAL_ROOTS:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="topup-analytics-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    return root.rstrip("/")
+        _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="topup-analytics-")
+    return _LOCAL_ROOTS[sc.applicationId]
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 # Table names inside a data folder.
@@ -27,8 +28,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     its JSON in one task; a round-robin repartition of that small input lets
     every core parse.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except PySparkNotImplementedError:
+        return df  # a remote session exposes no split count; leave the input as it is
+    if splits < cores:
         return df.repartition(cores)
     return df
 
