@@ -55,6 +55,23 @@ def test_position_store_upsert(spark, data_root, tmp_path):
     assert dict(((g, f), v) for g, f, v in once) == {**old, **new}
     reopened = TablePositionStore(spark, snapshot, str(tmp_path / "updates"))
     assert sorted(tuple(r) for r in reopened.read().collect()) == once
+    merged = positions.upsert_positions(snapshot, update)
+    assert sorted(tuple(r) for r in merged.collect()) == once
+
+
+def test_kafka_start_from_store(spark, data_root, tmp_path):
+    import json
+
+    from topup_analytics.plans.resume import kafka_source_from_store
+
+    store = TablePositionStore(spark, tables.offset_store(spark, os.path.join(data_root, "sf0.001")),
+                               str(tmp_path / "updates"))
+    source = kafka_source_from_store(spark, {"kafka.bootstrap.servers": "broker:9092"}, store, list(range(10)))
+    starts = json.loads(source.starting_offsets)
+    stored = {r.partition: r.next_offset for r in positions.stored_positions(store.read()).collect()
+              if r.group_id == "topup-stats" and r.topic == "topup-log"}
+    assert starts == {"topup-log": {str(p): stored.get(p, -2) for p in range(10)}}
+    assert source.kafka_options["subscribe"] == "topup-log"
 
 
 def test_stored_positions_split_at_last_hyphen(spark):

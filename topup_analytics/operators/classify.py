@@ -49,8 +49,6 @@ REJECT_REASONS = (
     "bad_notify_time",
 )
 
-OUTCOMES = (KEPT, FILTERED_SERVICE, FILTERED_INTERFACE) + REJECT_REASONS
-
 
 def is_recharge_notification(service_name: Column) -> Column:
     return ascii_lower(service_name) == F.lit(RECHARGE_SERVICE)

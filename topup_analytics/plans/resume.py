@@ -14,6 +14,7 @@ from topup_analytics.sinks.topic import LandedTopic
 from topup_analytics.sinks.versioned import append_version, read_latest
 from topup_analytics.sources import tables
 from topup_analytics.sources.dictionary import BROADCAST_ROW_LIMIT
+from topup_analytics.streaming.source import LogSource, starting_offsets_json
 
 DEFAULT_REPLAY_TOPIC = "topup-log"
 
@@ -53,6 +54,32 @@ def resume_from_store(
     return read_latest(spark, result_path)
 
 
+def kafka_source_from_store(
+    spark: SparkSession,
+    kafka_options: dict[str, str],
+    store: TablePositionStore,
+    partitions: list[int],
+    group: str = positions.DEFAULT_GROUP,
+    topic: str = positions.DEFAULT_TOPIC,
+) -> LogSource:
+    """A Kafka source that starts a new query at the group's stored positions.
+
+    ``partitions`` are the topic's partitions now. A partition with a stored
+    position starts there; one without (for example a partition added since the
+    last run) starts at its earliest offset, which Kafka's offset JSON writes
+    as ``-2``. Every partition is listed, as the Kafka source requires.
+    """
+    stored = positions.stored_positions(store.read()).where(
+        (F.col("group_id") == F.lit(group)) & (F.col("topic") == F.lit(topic))
+    ).groupBy("partition").agg(F.max("next_offset").alias("stored_offset"))
+    wanted = spark.createDataFrame([(p,) for p in partitions], "partition int")
+    starts = wanted.join(stored, on="partition", how="left").select(
+        F.lit(topic).alias("topic"), "partition", F.coalesce("stored_offset", F.lit(-2)).alias("start_offset")
+    )
+    options = {**kafka_options, "subscribe": topic}
+    return LogSource(kafka_options=options, starting_offsets=starting_offsets_json(starts))
+
+
 def topup_resume_stored_offsets_job(
     spark: SparkSession, data_dir: str, group: str = positions.DEFAULT_GROUP, topic: str = positions.DEFAULT_TOPIC
 ) -> DataFrame:

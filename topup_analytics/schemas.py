@@ -15,14 +15,6 @@ TOPIC_RECORD = T.StructType(
     ]
 )
 
-# One line of an archived log file.
-FILE_LINE = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
-
 # Columns that identify a topic record.
 RECORD_KEY = ["topic", "partition", "offset"]
 
@@ -39,12 +31,6 @@ FACT_COLUMNS = [
     "latency_ms",
 ]
 
-# Columns of a reject (quarantine) row, after the record key.
-REJECT_COLUMNS = ["value", "reason"]
-
-# The measures every time-keyed volume report carries.
-MEASURES = ["orders", "money", "successes", "total_latency_ms", "paid_orders"]
-
 # The fact table of topic records as stored, partitioned by day_key (read back with these types).
 FACT_TABLE_DDL = (
     "topic string, partition int, offset bigint, request_id string, hour_key string, minute_key string, "

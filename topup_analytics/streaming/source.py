@@ -28,16 +28,20 @@ class LogSource:
     ``landed_path`` is a folder of Parquet files with the topic record columns.
     ``max_records_per_trigger`` caps the records of one micro-batch on Kafka;
     ``max_files_per_trigger`` caps the files of one micro-batch on a folder.
+    ``starting_offsets`` is where a new Kafka query begins: ``earliest`` or a
+    JSON of offsets per topic partition (see :func:`starting_offsets_json`); a
+    query restarted on its checkpoint always continues from the checkpoint.
     """
 
     kafka_options: dict[str, str] = field(default_factory=dict)
+    starting_offsets: str = "earliest"
     landed_path: str | None = None
     max_records_per_trigger: int | None = None
     max_files_per_trigger: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.kafka_options:
-            reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
+            reader = spark.readStream.format("kafka").option("startingOffsets", self.starting_offsets)
             # Fail rather than skip records the brokers deleted before they were read.
             reader = reader.option("failOnDataLoss", "true").options(**self.kafka_options)
             if self.max_records_per_trigger:
