@@ -42,7 +42,7 @@ def log(spark, data_root):
 
 @pytest.fixture(scope="module")
 def dimension(spark, data_root):
-    return load_dimension(spark, tables.province_lines(spark, os.path.join(data_root, "sf0.001")))
+    return load_dimension(spark, tables.province_lines(spark, os.path.join(data_root, "sf0.001")), snapshot=True)
 
 
 def land(records, folder, chunks=4, part=0):

@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding the input tables and
 returns the report as a lazy DataFrame. The log is parsed once per job; the
-dictionary is loaded once, checkpointed and joined by its checked size.
+dictionary is counted and joined by that checked size.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ DEFAULT_RANKING_DAY = "20260312"
 DEFAULT_TOP_N = 10
 
 
-def dimension_from(spark: SparkSession, data_dir: str) -> ProvinceDimension:
-    return load_dimension(spark, tables.province_lines(spark, data_dir))
+def dimension_from(spark: SparkSession, data_dir: str, snapshot: bool = False) -> ProvinceDimension:
+    """The province dictionary of ``data_dir``; ``snapshot`` freezes it for a long-running stream."""
+    return load_dimension(spark, tables.province_lines(spark, data_dir), snapshot)
 
 
 def log_facts(spark: SparkSession, data_dir: str) -> DataFrame:

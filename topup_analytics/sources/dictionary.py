@@ -68,15 +68,18 @@ class ProvinceDimension:
         return self.rows <= BROADCAST_ROW_LIMIT
 
 
-def load_dimension(spark: SparkSession, lines: DataFrame) -> ProvinceDimension:
-    """Build the dictionary once, cut its lineage and count it.
+def load_dimension(spark: SparkSession, lines: DataFrame, snapshot: bool = False) -> ProvinceDimension:
+    """Build the dictionary and count it; the count decides the join strategy.
 
-    The dictionary is written to the session's checkpoint folder, so every later
-    join (and every micro-batch of a stream) reads the same snapshot, even when
-    executors are lost and the source file changes meanwhile.
+    With ``snapshot`` the dictionary is first written to the session's
+    checkpoint folder, so every later join (every micro-batch of a stream) reads
+    the same snapshot even when executors are lost or the source file changes.
+    A batch job reads the dictionary once anyway and needs no snapshot.
     """
-    from topup_analytics.runtime import ensure_checkpoint_dir
+    table = province_dictionary(lines)
+    if snapshot:
+        from topup_analytics.runtime import ensure_checkpoint_dir
 
-    ensure_checkpoint_dir(spark)
-    table = province_dictionary(lines).checkpoint(eager=True)
+        ensure_checkpoint_dir(spark)
+        table = table.checkpoint(eager=True)
     return ProvinceDimension(table=table, rows=table.count())
