@@ -36,8 +36,8 @@ def test_dictionary_join_is_broadcast_and_aggregation_partial(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     plan = _plan(batch.hourly_province_failures_job(spark, data_dir))
     assert "BroadcastHashJoin" in plan
-    assert plan.count("HashAggregate") >= 2
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("HashAggregate(keys=[hour_key") == 2
+    assert plan.count("Exchange hashpartitioning(hour_key") == 1
 
 
 def test_positions_read_key_columns_only(spark, data_root):
