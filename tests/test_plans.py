@@ -53,3 +53,25 @@ def test_landed_facts_prune_by_day(spark, data_root, tmp_path):
     outputs = backfill.run_backfill(spark, tables.archived_lines(spark, data_dir), dimension, str(tmp_path))
     plan = _plan(reports.failure_ranking(outputs.facts(), "20260312"))
     assert "PartitionFilters: [isnotnull(day_key" in plan and "20260312" in plan
+
+
+def test_large_dictionary_joins_salted(spark, data_root):
+    from topup_analytics.operators import facts as ops
+    from topup_analytics.operators.classify import classify_records, kept_records
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    kept = kept_records(classify_records(tables.topic_records(spark, data_dir)))
+    lines = tables.province_lines(spark, data_dir)
+    small = load_dimension(spark, lines)
+    large = load_dimension(spark, lines, broadcast_limit=0)
+    broadcast = ops.attach_province(kept, small).select("topic", "partition", "offset", "province")
+    want = sorted(broadcast.collect())
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = ops.attach_province(kept, large).select("topic", "partition", "offset", "province")
+        plan = _plan(salted)
+        assert "SortMergeJoin" in plan and "_salt" in plan
+        assert sorted(salted.collect()) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

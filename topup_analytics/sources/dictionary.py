@@ -62,13 +62,16 @@ class ProvinceDimension:
 
     table: DataFrame
     rows: int
+    broadcast_limit: int = BROADCAST_ROW_LIMIT
 
     @property
     def broadcastable(self) -> bool:
-        return self.rows <= BROADCAST_ROW_LIMIT
+        return self.rows <= self.broadcast_limit
 
 
-def load_dimension(spark: SparkSession, lines: DataFrame, snapshot: bool = False) -> ProvinceDimension:
+def load_dimension(
+    spark: SparkSession, lines: DataFrame, snapshot: bool = False, broadcast_limit: int = BROADCAST_ROW_LIMIT
+) -> ProvinceDimension:
     """Build the dictionary and count it; the count decides the join strategy.
 
     With ``snapshot`` the dictionary is first written to the session's
@@ -82,4 +85,4 @@ def load_dimension(spark: SparkSession, lines: DataFrame, snapshot: bool = False
 
         ensure_checkpoint_dir(spark)
         table = table.checkpoint(eager=True)
-    return ProvinceDimension(table=table, rows=table.count())
+    return ProvinceDimension(table=table, rows=table.count(), broadcast_limit=broadcast_limit)
