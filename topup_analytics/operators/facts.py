@@ -11,13 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topup_analytics.operators.classify import classify_records, kept_records, rejected_records
+from topup_analytics.operators.joins import join_checked
 from topup_analytics.schemas import FACT_COLUMNS, RECORD_KEY
 from topup_analytics.sources.dictionary import ProvinceDimension
 
 UNKNOWN_PROVINCE = "UNKNOWN"
-# Buckets a large dictionary is copied into when it cannot be broadcast, so that
-# one hot province code is spread over this many join tasks.
-SALT_BUCKETS = 32
 
 
 def with_outcomes(kept: DataFrame) -> DataFrame:
@@ -52,19 +50,12 @@ def attach_province(orders: DataFrame, dimension: ProvinceDimension) -> DataFram
 
     A left join keeps every order, so the row count is unchanged; unknown and
     missing codes share the one group UNKNOWN. The dictionary is broadcast only
-    when its checked row count is within the limit. A larger one is joined with a
-    shuffle on (code, salt): each order gets a salt from a hash of its own
-    columns and the dictionary is copied once per salt, so a code carried by a
-    third of all orders is still spread over :data:`SALT_BUCKETS` tasks.
+    when its checked row count is within the limit; a larger one is joined with a
+    salted shuffle (:func:`~topup_analytics.operators.joins.join_checked`), so a
+    code carried by a third of all orders still spreads over many tasks.
     """
     table = dimension.table.select("province_code", F.col("province").alias("_province_name"))
-    if dimension.broadcastable:
-        joined = orders.join(F.broadcast(table), on="province_code", how="left")
-    else:
-        salted = orders.withColumn("_salt", F.pmod(F.xxhash64(*orders.columns), F.lit(SALT_BUCKETS)))
-        buckets = F.sequence(F.lit(0).cast("long"), F.lit(SALT_BUCKETS - 1).cast("long"))
-        copies = table.withColumn("_salt", F.explode(buckets))
-        joined = salted.join(copies, on=["province_code", "_salt"], how="left").drop("_salt")
+    joined = join_checked(orders, table, ["province_code"], "left", dimension.rows, dimension.broadcast_limit)
     return joined.withColumn("province", F.coalesce(F.col("_province_name"), F.lit(UNKNOWN_PROVINCE))).drop(
         "_province_name"
     )

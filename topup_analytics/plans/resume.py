@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from topup_analytics.operators import facts as fact_ops
 from topup_analytics.operators import positions, reports
 from topup_analytics.operators.classify import classify_records, kept_records
+from topup_analytics.operators.joins import join_checked
 from topup_analytics.runtime import new_run_dir
 from topup_analytics.sinks.positions import TablePositionStore
 from topup_analytics.sinks.topic import LandedTopic
@@ -23,12 +24,12 @@ def records_from_positions(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's start offset.
 
     The start positions are one row per topic partition; they are broadcast when
-    their checked count is within the limit and joined with a shuffle otherwise.
+    their checked count is within the limit and joined with a salted shuffle
+    otherwise, so one busy partition does not become one task.
     """
     starts = starts.select("topic", "partition", "start_offset")
-    if starts.count() <= BROADCAST_ROW_LIMIT:
-        starts = F.broadcast(starts)
-    return records.join(starts, on=["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
+    joined = join_checked(records, starts, ["topic", "partition"], "inner", starts.count(), BROADCAST_ROW_LIMIT)
+    return joined.where(F.col("offset") >= F.col("start_offset"))
 
 
 def resume_from_store(
