@@ -83,13 +83,19 @@ def land_log(
     key_cols: Sequence[str],
     value_col: str,
     version: int | None = None,
+    rebalance: bool = False,
 ) -> LandedLog:
     """Write the facts (partitioned by ``day_key``) and rejects of ``records`` under ``path``.
 
-    The rows are rebalanced on the folder keys first: adaptive execution cuts
-    each day into pieces of the advisory size, so every task writes a few large
-    files and a busy day is not left to one task.
+    By default every task writes its own split, sorted locally by day, with no
+    shuffle: a topic read in offset order and archives rotated by the hour put
+    one or two days in each split, so each task writes one or two files.
+    ``rebalance`` is for inputs in no time order: the rows are then shuffled on
+    the folder keys and adaptive execution cuts each day into pieces of the
+    advisory size, giving few large files at the cost of moving every fact once.
     """
-    rows = landing_rows(records, dimension, key_cols, value_col).hint("rebalance", "kind", "day_key")
+    rows = landing_rows(records, dimension, key_cols, value_col)
+    if rebalance:
+        rows = rows.hint("rebalance", "kind", "day_key")
     append_version(rows, path, next_version() if version is None else version, partition_by=["kind", "day_key"])
     return LandedLog(spark, path, key_cols, value_col)
