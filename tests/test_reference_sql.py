@@ -54,7 +54,7 @@ CASES = {
     "sink_hourly_jdbc": (sinks.sink_hourly_job, batch_sql.SINK_HOURLY_SQL),
     "sink_failure_ranking_jdbc": (sinks.sink_failure_ranking_job, batch_sql.SINK_FAILURE_RANKING_SQL),
     "topup_resume_stored_offsets": (resume.topup_resume_stored_offsets_job, batch_sql.RESUMED_DAILY_KPIS_SQL),
-    "publish_log": (resume.publish_lines_job, batch_sql.PUBLISH_LOG_SQL),
+    "publish_log": (sinks.publish_lines_job, batch_sql.PUBLISH_LOG_SQL),
     "reject_reasons_by_partition": (diagnostics.reject_reasons_by_partition_job,
                                     batch_sql.REJECT_REASONS_BY_PARTITION_SQL),
 }

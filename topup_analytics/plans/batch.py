@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topup_analytics.operators import facts as fact_ops
 from topup_analytics.operators import parse as parse_ops
 from topup_analytics.operators import reports
+from topup_analytics.operators.classify import classify_records, kept_records
 from topup_analytics.plans.landing import LandedLog, land_log
 from topup_analytics.runtime import new_run_dir
 from topup_analytics.schemas import RECORD_KEY
@@ -34,13 +35,11 @@ def log_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_ops.order_facts(tables.topic_records(spark, data_dir), dimension_from(spark, data_dir))
 
 
-def _kept_with(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """Kept records with their fact columns and ``extra`` source columns, before the province join."""
-    from topup_analytics.operators.classify import classify_records, kept_records
-
+def _kept_with(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept records with their fact columns, before the province join (for reports without provinces)."""
     kept = kept_records(classify_records(tables.topic_records(spark, data_dir)))
     kept = fact_ops.with_time_keys(fact_ops.with_latency(fact_ops.with_outcomes(kept)))
-    return kept.select(*RECORD_KEY, *extra, "request_id", "day_key", "hour_key", "minute_key", "province_code",
+    return kept.select(*RECORD_KEY, "request_id", "day_key", "hour_key", "minute_key", "province_code",
                        "is_success", "fee", "is_paid", "latency_ms")
 
 

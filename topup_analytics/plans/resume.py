@@ -1,4 +1,4 @@
-"""Restarting from positions kept in an external position store, and replaying archives to the topic."""
+"""Restarting from positions kept in an external position store."""
 
 from __future__ import annotations
 
@@ -11,14 +11,11 @@ from topup_analytics.operators.classify import classify_records, kept_records
 from topup_analytics.operators.joins import join_checked
 from topup_analytics.runtime import new_run_dir
 from topup_analytics.sinks.positions import TablePositionStore
-from topup_analytics.sinks.topic import LandedTopic
 from topup_analytics.sinks.versioned import append_version, read_latest
 from topup_analytics.sources import tables
 from topup_analytics.sources.dictionary import BROADCAST_ROW_LIMIT
 from topup_analytics.streaming.source import LogSource, starting_offsets_json
 
-DEFAULT_REPLAY_TOPIC = "topup-log"
-
 
 def records_from_positions(records: DataFrame, starts: DataFrame) -> DataFrame:
     """Records at or after their partition's start offset.
@@ -87,10 +84,3 @@ def topup_resume_stored_offsets_job(
     out_dir = new_run_dir(spark, "resume")
     store = TablePositionStore(spark, tables.offset_store(spark, data_dir), f"{out_dir}/positions")
     return resume_from_store(spark, tables.topic_records(spark, data_dir), store, out_dir, group, topic)
-
-
-def publish_lines_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_REPLAY_TOPIC) -> DataFrame:
-    """Publish every archived line to a landed topic and return the records this run added."""
-    landed = LandedTopic(spark, new_run_dir(spark, "topic"))
-    run = landed.publish(tables.archived_lines(spark, data_dir), topic)
-    return landed.read_run(run).select("topic", "value")

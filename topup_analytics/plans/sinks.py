@@ -1,4 +1,4 @@
-"""Batch runs of the report sinks: key-value daily totals and the per-batch relational tables.
+"""Batch runs of the sinks: key-value daily totals, the per-batch relational tables, the topic.
 
 A batch run over the whole log is batch 0. Each job writes through the sink and
 returns what the sink stores, read back. By default the relational tables are
@@ -17,6 +17,11 @@ from topup_analytics.plans.batch import DEFAULT_RANKING_DAY, daily_kpis_job, log
 from topup_analytics.runtime import new_run_dir
 from topup_analytics.sinks import relational
 from topup_analytics.sinks.keyvalue import TableHashStore, publish_daily_totals
+from topup_analytics.sinks.topic import LandedTopic
+from topup_analytics.sources import tables
+
+# The topic archived lines are published to when none is given.
+DEFAULT_TOPIC = "topup-log"
 
 # Column types a database gets for the text columns of each table.
 JDBC_TEXT_TYPES = {
@@ -79,3 +84,10 @@ def sink_failure_ranking_job(
 ):
     return _write_and_read(spark, data_dir, relational.FAILURE_RANKING_TABLE,
                            lambda facts: reports.failure_ranking(facts, day_key), batch_id, jdbc_url, jdbc_properties)
+
+
+def publish_lines_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Publish every archived line to a landed topic and return the records this run added."""
+    landed = LandedTopic(spark, new_run_dir(spark, "topic"))
+    run = landed.publish(tables.archived_lines(spark, data_dir), topic)
+    return landed.read_run(run).select("topic", "value")
