@@ -22,7 +22,7 @@ from topup_analytics.sources.dictionary import ProvinceDimension
 from topup_analytics.sources.files import stream_log_files
 from topup_analytics.streaming import runner
 from topup_analytics.streaming.per_batch import BatchReportHandler
-from topup_analytics.streaming.running import RUNNING_REPORTS, running_writer
+from topup_analytics.streaming.running import RUNNING_REPORTS, STATE_PARTITIONS, running_writer
 from topup_analytics.streaming.source import STREAM_COLUMNS, LogSource
 
 # Records per micro-batch of the throttled intake: 100 records a second per partition over 3 seconds.
@@ -61,7 +61,8 @@ def running_report(
     if kv_store is not None:
         def on_batch(emitted: DataFrame, batch_id: int) -> None:
             publish_daily_totals(emitted, kv_store, version=batch_id)
-    runner.run(running_writer(facts, report, table, on_batch), _checkpoint(out_dir, name), trigger_interval)
+    runner.run(running_writer(facts, report, table, on_batch), _checkpoint(out_dir, name), trigger_interval,
+               spark, STATE_PARTITIONS[name])
     return runner.latest_per_key(table.read(), keys)
 
 
@@ -170,7 +171,7 @@ def file_daily_totals(
         kept_records(classify_records(lines, value_col="line")))))
     table = ParquetBatchTable(spark, out_dir, "file_daily_totals")
     runner.run(running_writer(kept, reports.daily_kpis, table), _checkpoint(out_dir, "file_daily_totals"),
-               trigger_interval)
+               trigger_interval, spark, STATE_PARTITIONS["daily_totals"])
     return runner.latest_per_key(table.read(), ["day_key"])
 
 
@@ -219,6 +220,8 @@ def topup_stream_job(
         running_writer(_kept_facts(records, None), reports.daily_kpis, outputs.daily_totals, publish),
         _checkpoint(out_dir, "daily_totals"),
         trigger_interval,
+        spark,
+        STATE_PARTITIONS["daily_totals"],
     )
     handler = BatchReportHandler(
         dimension,

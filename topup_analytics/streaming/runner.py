@@ -2,24 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def start(writer: DataStreamWriter, checkpoint: str, trigger_interval: str | None = None) -> StreamingQuery:
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def start(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    trigger_interval: str | None = None,
+    spark: SparkSession | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Start ``writer`` with its checkpoint.
 
     Without an interval the query reads everything available now (in as many
     micro-batches as the source's rate limits allow) and then stops; with an
     interval it fires a micro-batch every interval until stopped.
+
+    ``state_partitions`` sets how many partitions a new query's state is kept
+    in. A query copies the session's settings when it starts and records the
+    count in its checkpoint, so the session is changed only for the start call
+    and a restarted query keeps the count it began with.
     """
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger_interval:
         writer = writer.trigger(processingTime=trigger_interval)
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    if spark is None or not state_partitions:
+        return writer.start()
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def finish(query: StreamingQuery, trigger_interval: str | None = None) -> None:
@@ -33,8 +54,14 @@ def finish(query: StreamingQuery, trigger_interval: str | None = None) -> None:
         raise query.exception()
 
 
-def run(writer: DataStreamWriter, checkpoint: str, trigger_interval: str | None = None) -> None:
-    finish(start(writer, checkpoint, trigger_interval), trigger_interval)
+def run(
+    writer: DataStreamWriter,
+    checkpoint: str,
+    trigger_interval: str | None = None,
+    spark: SparkSession | None = None,
+    state_partitions: int | None = None,
+) -> None:
+    finish(start(writer, checkpoint, trigger_interval, spark, state_partitions), trigger_interval)
 
 
 def latest_per_key(emitted: DataFrame, keys: list[str], order_col: str = "batch_id") -> DataFrame:

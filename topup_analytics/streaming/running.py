@@ -30,6 +30,13 @@ RUNNING_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] =
     "hourly_volume": (reports.hourly_volume, ["hour_key"]),
 }
 
+# State partitions of each running report. State holds one row per report key, a
+# number set by the calendar and the province list rather than by the log's
+# volume (a day of hours by province is about 700 keys), so small fixed counts
+# serve any input size; each micro-batch is aggregated per task before it
+# reaches the state.
+STATE_PARTITIONS = {"daily_totals": 4, "province_totals": 4, "hourly_failures": 16, "hourly_volume": 8}
+
 
 def running_writer(
     facts: DataFrame,
