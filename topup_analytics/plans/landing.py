@@ -83,16 +83,18 @@ def land_log(
     key_cols: Sequence[str],
     value_col: str,
     version: int | None = None,
-    rebalance: bool = False,
+    rebalance: bool = True,
 ) -> LandedLog:
     """Write the facts (partitioned by ``day_key``) and rejects of ``records`` under ``path``.
 
-    By default every task writes its own split, sorted locally by day, with no
-    shuffle: a topic read in offset order and archives rotated by the hour put
-    one or two days in each split, so each task writes one or two files.
-    ``rebalance`` is for inputs in no time order: the rows are then shuffled on
+    With ``rebalance`` (the default) the narrow landing rows are shuffled once on
     the folder keys and adaptive execution cuts each day into pieces of the
-    advisory size, giving few large files at the cost of moving every fact once.
+    advisory partition size: every day gets a few large files, whatever order
+    the input came in, and a busy day is split over many tasks. Without it each
+    task writes its own split with no shuffle; that suits input in strict time
+    order, but every late record then opens a small file in another day's
+    folder, and a 100 TB log read in a million splits would leave millions of
+    them.
     """
     rows = landing_rows(records, dimension, key_cols, value_col)
     if rebalance:
