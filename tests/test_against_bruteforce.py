@@ -232,3 +232,13 @@ def test_arrival_delays_within_bounds(spark, data_dir, oracle):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_reject_reasons_daily(spark, data_dir, oracle):
+    want = collections.Counter()
+    for t, p, o, arrival, v in oracle["records"]:
+        outcome = oracle["outcomes"][(t, p, o)]
+        if outcome.startswith(("malformed", "missing", "bad")):
+            want[(arrival.astimezone(dt.timezone.utc).strftime("%Y%m%d"), outcome)] += 1
+    got = {(r.arrival_day, r.reason): r.records for r in diagnostics.reject_reasons_daily_job(spark, data_dir).collect()}
+    assert got == dict(want)

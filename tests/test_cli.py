@@ -18,3 +18,11 @@ def test_report_written_once(spark, data_root, tmp_path):
     assert written.count() > 0
     with pytest.raises(Exception):
         main(["report", "daily_kpis", "--data", data_dir, "--out", out])
+
+
+def test_day_only_for_failure_ranking(spark, data_root, tmp_path):
+    data_dir = os.path.join(data_root, "sf0.001")
+    assert main(["report", "daily_kpis", "--data", data_dir, "--out", str(tmp_path / "x"), "--day", "20260312"]) == 2
+    out = str(tmp_path / "ranking")
+    assert main(["report", "failure_ranking", "--data", data_dir, "--out", out, "--day", "20260312"]) == 0
+    assert {r.day_key for r in spark.read.parquet(out).collect()} <= {"20260312"}

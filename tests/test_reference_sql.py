@@ -57,6 +57,7 @@ CASES = {
     "publish_log": (sinks.publish_lines_job, batch_sql.PUBLISH_LOG_SQL),
     "reject_reasons_by_partition": (diagnostics.reject_reasons_by_partition_job,
                                     batch_sql.REJECT_REASONS_BY_PARTITION_SQL),
+    "reject_reasons_daily": (diagnostics.reject_reasons_daily_job, batch_sql.REJECT_REASONS_DAILY_SQL),
 }
 
 

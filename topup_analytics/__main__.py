@@ -32,6 +32,7 @@ REPORTS = {
     "day_hour_totals": batch.day_hour_totals_job,
     "province_ranking": batch.province_ranking_job,
     "province_ranking_top_n": batch.province_ranking_top_n_job,
+    "failure_ranking": batch.failure_ranking_job,
     "failure_ranking_all_days": batch.failure_ranking_all_days_job,
     "daily_province_kpis": batch.daily_province_kpis_job,
     "province_success_rate_daily": batch.province_success_rate_daily_job,
@@ -44,6 +45,7 @@ REPORTS = {
     "latency_quantiles_daily": diagnostics.latency_quantiles_daily_job,
     "arrival_delay_quantiles_daily": diagnostics.arrival_delay_quantiles_daily_job,
     "reject_reasons_by_partition": diagnostics.reject_reasons_by_partition_job,
+    "reject_reasons_daily": diagnostics.reject_reasons_daily_job,
     "province_dictionary_conflicts": diagnostics.province_dictionary_conflicts_job,
     "stored_positions": diagnostics.stored_positions_job,
     "resume_start_positions": diagnostics.resume_start_positions_job,
@@ -83,6 +85,9 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session()
     if args.command == "report":
+        if args.day and args.name != "failure_ranking":
+            print("--day applies to failure_ranking only", file=sys.stderr)
+            return 2
         if args.day:
             df = batch.failure_ranking_job(spark, args.data, args.day)
         else:

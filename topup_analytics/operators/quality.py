@@ -118,3 +118,17 @@ def reject_reasons_by_partition(classified: DataFrame) -> DataFrame:
             F.max("offset").alias("last_offset"),
         )
     )
+
+
+def reject_reasons_daily(classified: DataFrame) -> DataFrame:
+    """Rejected records per arrival day (UTC, yyyyMMdd) and reason.
+
+    Bad records have no trustworthy request time, so they are counted by when
+    they arrived; a reason that jumps on one day points at a producer change.
+    """
+    arrival_day = F.date_format(F.date_from_unix_date(utc_day_number(F.col("arrival_ts")).cast("int")), "yyyyMMdd")
+    return (
+        classified.where(F.col("outcome").isin(*REJECT_REASONS))
+        .groupBy(arrival_day.alias("arrival_day"), F.col("outcome").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("records"))
+    )

@@ -241,3 +241,7 @@ REJECT_REASONS_BY_PARTITION_SQL = _log(
     f'max("offset") AS last_offset FROM classified WHERE outcome IN ({_REJECT_REASONS}) '
     'GROUP BY topic, "partition", outcome'
 )
+REJECT_REASONS_DAILY_SQL = _log(
+    "SELECT strftime(CAST(timezone('UTC', arrival_ts) AS DATE), '%Y%m%d') AS arrival_day, outcome AS reason, "
+    f"count(*) AS records FROM classified WHERE outcome IN ({_REJECT_REASONS}) GROUP BY ALL"
+)

@@ -56,6 +56,10 @@ def reject_reasons_by_partition_job(spark: SparkSession, data_dir: str) -> DataF
     return quality.reject_reasons_by_partition(classify_records(tables.topic_records(spark, data_dir)))
 
 
+def reject_reasons_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reject_reasons_daily(classify_records(tables.topic_records(spark, data_dir)))
+
+
 def province_dictionary_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary_conflicts(tables.province_lines(spark, data_dir))
 
