@@ -21,7 +21,7 @@ from topup_analytics.sinks.relational import ParquetBatchTable
 from topup_analytics.sources.dictionary import ProvinceDimension
 from topup_analytics.sources.files import stream_log_files
 from topup_analytics.streaming import runner
-from topup_analytics.streaming.per_batch import BatchReportHandler
+from topup_analytics.streaming.per_batch import BATCH_REPORT_PARTITIONS, BatchReportHandler
 from topup_analytics.streaming.running import RUNNING_REPORTS, STATE_PARTITIONS, running_writer
 from topup_analytics.streaming.source import STREAM_COLUMNS, LogSource
 
@@ -81,7 +81,7 @@ def per_batch_reports(
     tables = {n: ParquetBatchTable(spark, out_dir, n) for n in names}
     handler = BatchReportHandler(dimension, tables)
     writer = source.read(spark).writeStream.foreachBatch(handler)
-    runner.run(writer, _checkpoint(out_dir, "batch_reports"), trigger_interval)
+    runner.run(writer, _checkpoint(out_dir, "batch_reports"), trigger_interval, spark, BATCH_REPORT_PARTITIONS)
     return {n: t.read() for n, t in tables.items()}
 
 
@@ -103,7 +103,7 @@ def ingest_progress(spark: SparkSession, source: LogSource, out_dir: str, trigge
     """Run the stream recording each batch's next offsets; returns the current positions."""
     progress = ParquetBatchTable(spark, out_dir, "progress")
     writer = source.read(spark).writeStream.foreachBatch(BatchReportHandler(None, {}, progress=progress))
-    runner.run(writer, _checkpoint(out_dir, "progress"), trigger_interval)
+    runner.run(writer, _checkpoint(out_dir, "progress"), trigger_interval, spark, BATCH_REPORT_PARTITIONS)
     return current_positions(progress.read())
 
 
@@ -118,7 +118,7 @@ def throttled_intake(
     """Run the capped stream, recording the records each batch took per topic partition."""
     intake = ParquetBatchTable(spark, out_dir, "intake")
     writer = source.read(spark).writeStream.foreachBatch(BatchReportHandler(None, {}, intake=intake))
-    runner.run(writer, _checkpoint(out_dir, "intake"), trigger_interval)
+    runner.run(writer, _checkpoint(out_dir, "intake"), trigger_interval, spark, BATCH_REPORT_PARTITIONS)
     return intake.read().select("batch_id", "topic", "partition", "records")
 
 
@@ -230,7 +230,11 @@ def topup_stream_job(
         progress=outputs.progress,
     )
     per_batch = runner.start(
-        source.read(spark).writeStream.foreachBatch(handler), _checkpoint(out_dir, "batch_reports"), trigger_interval
+        source.read(spark).writeStream.foreachBatch(handler),
+        _checkpoint(out_dir, "batch_reports"),
+        trigger_interval,
+        spark,
+        BATCH_REPORT_PARTITIONS,
     )
     runner.finish(daily, trigger_interval)
     runner.finish(per_batch, trigger_interval)

@@ -37,6 +37,12 @@ BATCH_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+# Shuffle partitions of the per-batch report queries. Adaptive execution is off
+# inside a stream, and each report shuffles partial sums (one row per report key
+# and task), so a small fixed count serves micro-batches of any size.
+BATCH_REPORT_PARTITIONS = 16
+
+
 def batch_progress(records: DataFrame) -> DataFrame:
     """Next unread offset of every topic partition in ``records``: one past the largest offset."""
     return records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
