@@ -109,7 +109,7 @@ def test_per_batch_reports_sum_to_whole_log(spark, log, dimension, tmp_path):
     folder = land(log, str(tmp_path / "topic"))
     source = LogSource(landed_path=folder, max_files_per_trigger=2)
     names = ["hourly_failures", "hourly_volume", "province_ranking", "failure_ranking", "minute_volume",
-             "day_hour_totals"]
+             "day_hour_totals", "day_updates"]
     out = streams.per_batch_reports(spark, source, names, str(tmp_path / "out"), dimension)
     facts = fact_ops.attach_province(_batch_kept(log), dimension)
     summed = out["hourly_failures"].groupBy("hour_key", "province").agg(F.sum("failures"))
@@ -124,6 +124,12 @@ def test_per_batch_reports_sum_to_whole_log(spark, log, dimension, tmp_path):
     ranks = per_batch.groupBy("batch_id", "day_key").agg(F.max("rank").alias("m"), F.count(F.lit(1)).alias("n"))
     assert ranks.where("m != n").count() == 0
     assert out["minute_volume"].select("batch_id").distinct().count() > 1
+    updates = out["day_updates"]
+    summed = updates.groupBy("day_key").agg(F.sum("orders"))
+    assert _rows(summed, 1) == _rows(facts.groupBy("day_key").count(), 1)
+    assert updates.where("days_behind < 0").count() == 0
+    newest = updates.groupBy("batch_id").agg(F.min("days_behind").alias("m"))
+    assert newest.where("m != 0").count() == 0
 
 
 def test_facts_and_rejects_land_exactly_once(spark, log, dimension, tmp_path):

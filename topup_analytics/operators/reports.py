@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topup_analytics.functions.times import day_key_number
+
 
 def _orders() -> Column:
     return F.count(F.lit(1)).alias("orders")
@@ -148,3 +150,17 @@ def failure_ranking(facts: DataFrame, day_key: str) -> DataFrame:
     ``day_key`` is read for that one day only.
     """
     return failure_ranking_all_days(facts.where(F.col("day_key") == F.lit(day_key)))
+
+
+def day_updates(facts: DataFrame) -> DataFrame:
+    """Orders that a set of facts adds to each day, and how many days each lies behind the newest.
+
+    Run per micro-batch, it shows which days' running totals the batch changed
+    and how old they were. The newest day comes from one window over the
+    per-day rows, whose number is bounded by the days the facts span.
+    """
+    day_number = day_key_number(F.col("day_key"))
+    per_day = facts.groupBy("day_key").agg(_orders())
+    return per_day.select(
+        "day_key", "orders", (F.max(day_number).over(Window.partitionBy()) - day_number).alias("days_behind")
+    )

@@ -34,6 +34,7 @@ BATCH_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "failure_ranking": reports.failure_ranking_all_days,
     "day_hour_totals": reports.day_hour_totals,
     "minute_volume": reports.minute_volume,
+    "day_updates": reports.day_updates,
 }
 
 
