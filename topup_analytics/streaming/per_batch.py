@@ -81,6 +81,14 @@ class BatchReportHandler:
         self.intake = intake
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
+        # The batch is read from the source once; every output below reuses it.
+        records = records.persist()
+        try:
+            self._write(records, batch_id)
+        finally:
+            records.unpersist()
+
+    def _write(self, records: DataFrame, batch_id: int) -> None:
         if self.progress is not None:
             self.progress.replace_batch(batch_progress(records), batch_id)
         if self.intake is not None:
