@@ -29,7 +29,11 @@ def _relative_name(path: Column, root: str) -> Column:
     """The file path relative to ``root``; ``root`` may be a plain path or a URI."""
     base = root.rstrip("/")
     if "://" in base:
-        base = "/" + base.split("://", 1)[1].split("/", 1)[1]
+        authority_and_path = base.split("://", 1)[1].split("/", 1)
+        if len(authority_and_path) == 1:
+            # A bucket or host root: drop the scheme and authority only.
+            return F.regexp_replace(path, "^[^:/]+://[^/]+/", "")
+        base = "/" + authority_and_path[1]
     elif base.startswith("file:"):
         base = base[len("file:"):]
     return F.regexp_replace(path, "^.*?\\Q" + base + "/\\E", "")
