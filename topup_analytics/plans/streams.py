@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from topup_analytics.operators import facts as fact_ops
 from topup_analytics.operators import reports
 from topup_analytics.operators.classify import classify_records, kept_records, rejected_records
-from topup_analytics.schemas import FACT_COLUMNS, FACT_TABLE_DDL, RECORD_KEY
+from topup_analytics.schemas import FACT_COLUMNS, FACT_TABLE_DDL, RECORD_KEY, REJECT_TABLE_DDL, TOPIC_RECORD
 from topup_analytics.sinks.keyvalue import TableHashStore, publish_daily_totals
 from topup_analytics.sinks.relational import ParquetBatchTable
 from topup_analytics.sources.dictionary import ProvinceDimension
@@ -127,7 +127,7 @@ def raw_records(spark: SparkSession, source: LogSource, out_dir: str, trigger_in
     path = f"{out_dir.rstrip('/')}/records"
     writer = source.read(spark).writeStream.format("parquet").option("path", path)
     runner.run(writer, _checkpoint(out_dir, "records"), trigger_interval)
-    return spark.read.parquet(path).select(*STREAM_COLUMNS)
+    return spark.read.schema(TOPIC_RECORD).parquet(path).select(*STREAM_COLUMNS)
 
 
 def land_facts(
@@ -155,7 +155,7 @@ def land_rejects(spark: SparkSession, source: LogSource, out_dir: str, trigger_i
     rejects = rejected_records(classify_records(source.read(spark))).select(*RECORD_KEY, "value", "reason")
     writer = rejects.writeStream.format("parquet").option("path", path)
     runner.run(writer, _checkpoint(out_dir, "rejects"), trigger_interval)
-    return spark.read.parquet(path).select(*RECORD_KEY, "value", "reason")
+    return spark.read.schema(REJECT_TABLE_DDL).parquet(path)
 
 
 def file_daily_totals(

@@ -36,3 +36,6 @@ FACT_TABLE_DDL = (
     "topic string, partition int, offset bigint, request_id string, hour_key string, minute_key string, "
     "province string, is_success int, fee double, is_paid int, latency_ms bigint, day_key string"
 )
+
+# The quarantine table of topic records as stored (read back with these types, also when empty).
+REJECT_TABLE_DDL = "topic string, partition int, offset bigint, value string, reason string"
