@@ -21,7 +21,7 @@ from topup_analytics.sinks.relational import ParquetBatchTable
 from topup_analytics.sources.dictionary import ProvinceDimension
 from topup_analytics.sources.files import stream_log_files
 from topup_analytics.streaming import runner
-from topup_analytics.streaming.per_batch import BATCH_REPORT_PARTITIONS, BatchReportHandler
+from topup_analytics.streaming.per_batch import BATCH_REPORT_PARTITIONS, BATCH_REPORTS, BatchReportHandler
 from topup_analytics.streaming.running import RUNNING_REPORTS, STATE_PARTITIONS, running_writer
 from topup_analytics.streaming.source import STREAM_COLUMNS, LogSource
 
@@ -34,6 +34,11 @@ def _checkpoint(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/_checkpoints/{name}"
 
 
+def _empty_like(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """A batch frame with the columns of ``stream`` and no rows."""
+    return spark.createDataFrame([], stream.schema)
+
+
 def _kept_facts(records: DataFrame, dimension: ProvinceDimension | None) -> DataFrame:
     kept = fact_ops.with_time_keys(fact_ops.with_latency(fact_ops.with_outcomes(
         kept_records(classify_records(records)))))
@@ -55,8 +60,10 @@ def running_report(
     absolute hash values.
     """
     report, keys = RUNNING_REPORTS[name]
-    facts = _kept_facts(source.read(spark), dimension)
-    table = ParquetBatchTable(spark, out_dir, name)
+    records = source.read(spark)
+    facts = _kept_facts(records, dimension)
+    empty = report(_kept_facts(_empty_like(spark, records), dimension))
+    table = ParquetBatchTable(spark, out_dir, name, empty)
     on_batch = None
     if kv_store is not None:
         def on_batch(emitted: DataFrame, batch_id: int) -> None:
@@ -78,9 +85,11 @@ def per_batch_reports(
 
     Returns each report's stored rows, ``batch_id`` first.
     """
-    tables = {n: ParquetBatchTable(spark, out_dir, n) for n in names}
+    records = source.read(spark)
+    empty_facts = fact_ops.enrich_kept(kept_records(classify_records(_empty_like(spark, records))), dimension)
+    tables = {n: ParquetBatchTable(spark, out_dir, n, BATCH_REPORTS[n](empty_facts)) for n in names}
     handler = BatchReportHandler(dimension, tables)
-    writer = source.read(spark).writeStream.foreachBatch(handler)
+    writer = records.writeStream.foreachBatch(handler)
     runner.run(writer, _checkpoint(out_dir, "batch_reports"), trigger_interval, spark, BATCH_REPORT_PARTITIONS)
     return {n: t.read() for n, t in tables.items()}
 

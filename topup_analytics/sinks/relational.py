@@ -16,6 +16,7 @@ paid orders) and ``failTopN`` (daily failure ranking).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,18 +34,28 @@ def with_batch_id(df: DataFrame, batch_id: int) -> DataFrame:
 
 
 class ParquetBatchTable:
-    """A per-batch table stored as Parquet under ``root/name``."""
+    """A per-batch table stored as Parquet under ``root/name``.
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    ``empty`` is a frame with the report's columns; a table that has stored no
+    batch yet reads back as it, with ``batch_id`` first.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, empty: DataFrame | None = None):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/{name}"
         self.name = name
+        self.empty = empty
 
     def replace_batch(self, df: DataFrame, batch_id: int) -> None:
         append_version(with_batch_id(df, batch_id), self.path, partition_by=["batch_id"])
 
     def read(self) -> DataFrame:
-        rows = read_latest(self.spark, self.path, scope=["batch_id"])
+        try:
+            rows = read_latest(self.spark, self.path, scope=["batch_id"])
+        except AnalysisException:
+            if self.empty is None:
+                raise
+            return with_batch_id(self.empty, -1).limit(0)
         return rows.select(F.col("batch_id").cast("long").alias("batch_id"),
                            *[c for c in rows.columns if c != "batch_id"])
 
