@@ -221,6 +221,13 @@ def topup_stream_job(
     outputs = StreamJobOutputs(spark, out_dir)
     kv = kv_store if kv_store is not None else outputs.kv
     records = source.read(spark)
+    nothing = classify_records(_empty_like(spark, records))
+    empty_facts = fact_ops.enrich_kept(kept_records(nothing), dimension)
+    outputs.daily_totals.empty = reports.daily_kpis(empty_facts)
+    outputs.failures.empty = BATCH_REPORTS["hourly_failures"](empty_facts)
+    outputs.ranking.empty = BATCH_REPORTS["province_ranking"](empty_facts)
+    outputs.hourly.empty = BATCH_REPORTS["hourly_volume"](empty_facts)
+    outputs.rejects.empty = rejected_records(nothing).select(*RECORD_KEY, "value", "reason")
 
     def publish(emitted: DataFrame, batch_id: int) -> None:
         publish_daily_totals(emitted, kv, version=batch_id)
