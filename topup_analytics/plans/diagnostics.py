@@ -19,64 +19,78 @@ def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_outcome_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per outcome over the whole log: kept, filtered or each reject reason."""
     return quality.log_outcome_counts(classify_records(tables.topic_records(spark, data_dir)))
 
 
 def unknown_province_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province codes of kept orders without a dictionary entry, with order counts."""
     dictionary = province_dictionary(tables.province_lines(spark, data_dir))
     return quality.unknown_province_codes(_kept(spark, data_dir), dictionary)
 
 
 def unused_province_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary entries no kept order carries."""
     dictionary = province_dictionary(tables.province_lines(spark, data_dir))
     return quality.unused_province_codes(_kept(spark, data_dir), dictionary)
 
 
 def duplicate_request_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request ids on two or more kept orders, with copies and distinct raw values."""
     return quality.duplicate_request_ids(_kept(spark, data_dir))
 
 
 def late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request day: orders, those that arrived on a later day, and the last arrival."""
     return quality.late_arrivals(_kept(spark, data_dir))
 
 
 def approx_distinct_requests_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: exact orders and an estimate of distinct request ids."""
     return quality.approx_distinct_requests_daily(_kept(spark, data_dir))
 
 
 def latency_quantiles_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: successes and approximate latency percentiles."""
     return quality.latency_quantiles_daily(_kept(spark, data_dir))
 
 
 def arrival_delay_quantiles_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request day: how long after their request minute orders arrived."""
     return quality.arrival_delay_quantiles_daily(_kept(spark, data_dir))
 
 
 def reject_reasons_by_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejects per topic partition and reason, with the offsets they span."""
     return quality.reject_reasons_by_partition(classify_records(tables.topic_records(spark, data_dir)))
 
 
 def reject_reasons_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejects per arrival day and reason."""
     return quality.reject_reasons_daily(classify_records(tables.topic_records(spark, data_dir)))
 
 
 def province_dictionary_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary codes defined on more than one usable line, and the winner."""
     return dictionary_conflicts(tables.province_lines(spark, data_dir))
 
 
 def stored_positions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored consumer positions as topic, partition and next offset."""
     return positions.stored_positions(tables.offset_store(spark, data_dir))
 
 
 def resume_start_positions_job(
     spark: SparkSession, data_dir: str, group: str = positions.DEFAULT_GROUP, topic: str = positions.DEFAULT_TOPIC
 ) -> DataFrame:
+    """Where a restarted group starts in each partition of the topic."""
     return positions.resume_start_positions(
         tables.offset_store(spark, data_dir), tables.topic_records(spark, data_dir), group, topic
     )
 
 
 def consumer_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each stored position trails the end of its partition."""
     return positions.consumer_lag(tables.offset_store(spark, data_dir), tables.topic_records(spark, data_dir))
 
 
