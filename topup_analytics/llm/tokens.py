@@ -15,7 +15,8 @@ KEPT_WORDS = 1_000_000
 # A space before anything but white space always starts a new word of a byte-level tokenizer.
 _WORD_START = re.compile(r" (?=\S)")
 
-_SPACE_RUN = re.compile(r" \s")
+# Stands before the first word of a text, which has no space before it.
+_MARK = "\0"
 
 
 class WordEncoder:
@@ -40,40 +41,60 @@ class WordEncoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _joins(self, word: str) -> bool:
-        """Whether a word keeps its ids between two gaps."""
-        if self.spaced:
-            return word[:1] == " " and not word[-1].isspace() and "\n\n" not in word
-        return "\x01" not in word
-
     def _learn(self, words: set[str]) -> None:
-        joined = [w for w in words if self._joins(w)]
+        """Remember the ids of words as they are after a space, or without one after the mark."""
+        if self.spaced:
+            odd = {w for w in words if not w or w[0] in _MARK or w[0].isspace() or w[-1].isspace() or "\n\n" in w}
+            joined = [" " + w for w in words.difference(odd)]
+        else:
+            odd = {w for w in words if "\x01" in w}
+            joined = list(words.difference(odd))
         ids = np.array(self._ids(self._gap.join(joined)), "<u4")
         gaps = np.flatnonzero(ids == self._gap_ids[0]) * 4
         if len(self._gap_ids) == 1 and len(gaps) == len(joined) - 1:
             data, starts, ends = ids.tobytes(), [0, *(gaps + 4).tolist()], [*gaps.tolist(), len(ids) * 4]
-            self._known.update(zip(joined, map(data.__getitem__, map(slice, starts, ends))))
-        for word in words.difference(self._known):
-            self._known[word] = np.array(self._ids(word), "<u4").tobytes()
-
-    def _split(self, text: str) -> list[str]:
-        if any(s in text for s in self._specials):
-            return [text]
-        if not self.spaced:
-            return text.split(" ")
-        if _SPACE_RUN.search(text):
-            return _WORD_START.sub("\0 ", text).split("\0") if "\0" not in text else [text]
-        return text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """The ids of each text."""
-        cut = [self._split(text) for text in texts]
+            plain = [w[1:] for w in joined] if self.spaced else joined
+            self._known.update(zip(plain, map(data.__getitem__, map(slice, starts, ends))))
+        else:
+            odd = words
+        for word in odd:
+            if not self.spaced or word[:1] == _MARK:
+                self._known[word] = np.array(self._ids(word.removeprefix(_MARK)), "<u4").tobytes()
+            elif not word or word[0].isspace():
+                self._known[word] = None  # the space before it belongs to a run of white space
+            else:
+                self._known[word] = np.array(self._ids(" " + word), "<u4").tobytes()
+
+    def _learn_all(self, cut: list[list[str]]) -> None:
         words = set().union(*cut)
         new = words.difference(self._known)
         if len(self._known) + len(new) > KEPT_WORDS:
             self._known, new = {}, words
-        self._learn(new)
-        return [b"".join(map(self._known.__getitem__, words)) for words in cut]
+        if new:
+            self._learn(new)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._ids(text), "<u4").tobytes()
+
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        """The ids of each text."""
+        texts = list(texts)
+        cut = [text.split(" ") for text in texts]
+        if self.spaced:
+            for words in cut:
+                words[0] = _MARK + words[0]
+        self._learn_all(cut)
+        known, found = self._known.__getitem__, []
+        for text, words in zip(texts, cut):
+            if _MARK in text or any(s in text for s in self._specials):
+                found.append(self._whole(text))
+                continue
+            try:
+                found.append(b"".join(map(known, words)))
+            except TypeError:
+                words = _WORD_START.split(_MARK + text)
+                found.append(b"".join([self._known.get(w) or self._whole(w[1:] if w[0] == _MARK else " " + w) for w in words]))
+        return found
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
