@@ -33,20 +33,20 @@ _CODES = _byte_codes()
 _BASE = 0x100000001B3  # odd, so its powers have inverses modulo 2**64
 
 
-def text_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The UTF-8 bytes of consecutive texts and the offsets between them, in runs of about RUN_BYTES."""
+def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The UTF-8 bytes of consecutive texts and the offsets between them, in runs of about ``run_bytes``."""
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + RUN_BYTES, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + run_bytes, side="right")) - 1)
         yield data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word, and for each text the number of words before it (and in all)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash per word, the place of its first byte, and the number of words before each text (and in all)."""
     filled = _CODES[data]
     inside = filled != 0
     starts = inside.copy()
@@ -55,7 +55,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts[begins] = inside[begins]
     starts = np.flatnonzero(starts)
     if not len(starts):
-        return np.zeros(0, _U64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, _U64), starts, np.zeros(len(offsets), np.int64)
     powers = np.full(len(data), _BASE, _U64)
     powers[0] = 1
     np.cumprod(powers, out=powers)
@@ -64,7 +64,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     undo = np.full(len(data), inverse, _U64)
     undo[0] = 1
     words = np.add.reduceat(filled, starts) * np.cumprod(undo)[starts]
-    return mix(words), np.searchsorted(starts, offsets)
+    return mix(words), starts, np.searchsorted(starts, offsets)
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -74,7 +74,7 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
     """
     turns = mix(np.arange(1, length + 1, dtype=_U64)) | _U64(1)
     for data, offsets in text_runs(texts):
-        words, before = word_hashes(data, offsets)
+        words, _, before = word_hashes(data, offsets)
         rolled = np.zeros(max(0, len(words) - length + 1), _U64)
         for k in range(length):
             rolled += words[k : k + len(rolled)] * turns[k]
