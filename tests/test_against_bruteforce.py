@@ -123,7 +123,7 @@ def test_failure_rankings(spark, data_dir, oracle):
     by_day = collections.defaultdict(list)
     for (day, prov), v in dp.items():
         fails = v["orders"] - v["successes"]
-        by_day[day].append((prov, v["orders"], fails, bf.half_up(fails / v["orders"] * 100, 2)))
+        by_day[day].append((prov, v["orders"], fails, bf.half_up(fails * 100 / v["orders"], 2)))
     want = {}
     for day, rows in by_day.items():
         rows.sort(key=lambda r: (-r[2], r[0].encode("utf-8")))

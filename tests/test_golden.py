@@ -131,6 +131,10 @@ BAD_CASES = [
     ("   ", "malformed_json"),
     (None, "malformed_json"),
     ('{"serviceName":"reChargeNotifyReq"} trailing', "malformed_json"),
+    (GOOD + GOOD, "malformed_json"),
+    (GOOD + " junk }", "malformed_json"),
+    (GOOD + "] }", "malformed_json"),
+    ('{"serviceName":"reChargeNotifyReq","chargefee":NaN}', "malformed_json"),
     (GOOD.replace('"serviceName":"reChargeNotifyReq",', ""), "missing_service"),
     (GOOD.replace('"serviceName":"reChargeNotifyReq"', '"serviceName":null'), "missing_service"),
     (GOOD.replace('"interFacRst":"0000",', ""), "missing_interface_result"),
@@ -144,6 +148,7 @@ BAD_CASES = [
     (GOOD.replace('"chargefee":"1000"', '"chargefee":"NaN"'), "bad_fee"),
     (GOOD.replace('"chargefee":"1000"', '"chargefee":""'), "bad_fee"),
     (GOOD.replace('"chargefee":"1000"', '"chargefee":" 5"'), "bad_fee"),
+    (GOOD.replace('"chargefee":"1000"', '"chargefee":"5\\n"'), "bad_fee"),
     (GOOD.replace('"receiveNotifyTime":"20170412030017876",', ""), "bad_notify_time"),
     (GOOD.replace("20170412030017876", "2017041203001787"), "bad_notify_time"),
     (GOOD.replace('"serviceName":"reChargeNotifyReq"', '"serviceName":" reChargeNotifyReq"'), "filtered_service"),

@@ -51,8 +51,11 @@ def test_landed_facts_prune_by_day(spark, data_root, tmp_path):
     data_dir = os.path.join(data_root, "sf0.001")
     dimension = load_dimension(spark, tables.province_lines(spark, data_dir))
     outputs = backfill.run_backfill(spark, tables.archived_lines(spark, data_dir), dimension, str(tmp_path))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = _plan(reports.failure_ranking(outputs.facts(), "20260312"))
-    assert "PartitionFilters: [isnotnull(day_key" in plan and "20260312" in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:]]
+    assert scans and all("write_version" in scan and "day_key" in scan and "20260312" in scan for scan in scans)
 
 
 def test_large_dictionary_joins_salted(spark, data_root):

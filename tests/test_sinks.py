@@ -32,8 +32,8 @@ def test_hash_store_is_absolute(spark, tmp_path):
     daily = spark.createDataFrame([("20260301", 5, 6000.0, 4, 5685)],
                                   "day_key string, orders long, money double, successes long, total_latency_ms long")
     store = TableHashStore(spark, str(tmp_path / "kv"))
-    store.put(daily_hash_entries(daily), 3)
-    store.put(daily_hash_entries(daily), 3)
+    store.put(daily_hash_entries(daily))
+    store.put(daily_hash_entries(daily))
     got = {(r.key, r.field): r.value for r in store.read().collect()}
     assert got == {("20260301", "total"): 5.0, ("20260301", "money"): 6000.0, ("20260301", "success"): 4.0,
                    ("20260301", "time"): 5685.0}

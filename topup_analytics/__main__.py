@@ -110,7 +110,7 @@ def main(argv: list[str] | None = None) -> int:
             print("give --bootstrap or --landed", file=sys.stderr)
             return 2
         dimension = batch.dimension_from(spark, args.data, snapshot=True)
-        streams.topup_stream_job(spark, source, dimension, args.out, trigger_interval=args.interval)
+        streams.topup_stream_job(spark, source, dimension, args.out, trigger_interval=args.interval, keep_running=True)
     return 0
 
 

@@ -19,7 +19,7 @@ def epoch_millis(stamp: Column) -> Column:
     second 00-59). No time-zone or daylight-saving shift applies.
     """
     shaped = F.concat(F.substring(stamp, 1, 14), F.lit("."), F.substring(stamp, 15, 3), F.lit("Z"))
-    return F.when(stamp.rlike("^[0-9]{17}$"), F.unix_millis(F.try_to_timestamp(shaped, F.lit(_PATTERN))))
+    return F.when(stamp.rlike("^[0-9]{17}\\z"), F.unix_millis(F.try_to_timestamp(shaped, F.lit(_PATTERN))))
 
 
 def minute_is_valid(text: Column) -> Column:

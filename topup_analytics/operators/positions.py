@@ -24,7 +24,7 @@ def stored_positions(store: DataFrame) -> DataFrame:
     """
     topic = F.regexp_extract("field", _FIELD, 1)
     partition = F.regexp_extract("field", _FIELD, 2).try_cast("int")
-    next_offset = F.when(F.col("next_offset").rlike("^[0-9]+$"), F.col("next_offset").try_cast("long"))
+    next_offset = F.when(F.col("next_offset").rlike("^[+-]?[0-9]+\\z"), F.col("next_offset").try_cast("long"))
     return (
         store.where(F.col("field").rlike(_FIELD))
         .select("group_id", topic.alias("topic"), partition.alias("partition"), next_offset.alias("next_offset"))

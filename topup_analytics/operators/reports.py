@@ -135,7 +135,7 @@ def failure_ranking_all_days(facts: DataFrame) -> DataFrame:
     per_day = (
         facts.groupBy("day_key", "province")
         .agg(_orders(), (F.count(F.lit(1)) - F.sum("is_success")).cast("long").alias("failures"))
-        .withColumn("failure_rate", percent(F.col("failures"), F.col("orders"), 2))
+        .withColumn("failure_rate", F.round(F.col("failures") * 100 / F.col("orders"), 2))
     )
     order = Window.partitionBy("day_key").orderBy(F.desc("failures"), F.asc("province"))
     return per_day.select(

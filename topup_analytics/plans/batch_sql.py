@@ -102,7 +102,7 @@ _RANKING = (f"SELECT CAST(row_number() OVER (ORDER BY orders DESC, province) AS
             f"orders, successes, success_rate FROM ({_RATES})")
 _FAILURES_BY_DAY = (
     "SELECT day_key, CAST(row_number() OVER (PARTITION BY day_key ORDER BY failures DESC, province) AS INTEGER) "
-    "AS rank, province, orders, failures, round(failures / orders * 100, 2) AS failure_rate FROM ("
+    "AS rank, province, orders, failures, round(failures * 100 / orders, 2) AS failure_rate FROM ("
     "SELECT day_key, province, count(*) AS orders, CAST(count(*) - sum(is_success) AS BIGINT) AS failures "
     "FROM facts GROUP BY day_key, province)"
 )

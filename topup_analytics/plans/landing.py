@@ -21,19 +21,6 @@ from topup_analytics.schemas import FACT_COLUMNS
 from topup_analytics.sinks.versioned import append_version, next_version, read_latest
 from topup_analytics.sources.dictionary import ProvinceDimension
 
-# Types of the source columns a landing may carry, by name.
-_KEY_TYPES = {"topic": "string", "partition": "int", "offset": "bigint", "file_name": "string"}
-_FACT_TYPES = (
-    "request_id string, hour_key string, minute_key string, province string, is_success int, fee double, "
-    "is_paid int, latency_ms bigint"
-)
-
-
-def _landing_ddl(key_cols: Sequence[str], value_col: str) -> str:
-    keys = ", ".join(f"{c} {_KEY_TYPES[c]}" for c in key_cols)
-    return f"{keys}, {_FACT_TYPES}, {value_col} string, reason string, write_version bigint, kind string, day_key string"
-
-
 def landing_rows(
     records: DataFrame, dimension: ProvinceDimension, key_cols: Sequence[str], value_col: str
 ) -> DataFrame:
@@ -64,14 +51,13 @@ class LandedLog:
         self.path = path.rstrip("/")
         self.key_cols = list(key_cols)
         self.value_col = value_col
-        self.ddl = _landing_ddl(key_cols, value_col)
 
     def facts(self) -> DataFrame:
-        df = read_latest(self.spark, self.path + "/kind=fact", schema=self.ddl)
+        df = read_latest(self.spark, self.path).where(F.col("kind") == F.lit("fact"))
         return df.select(*self.key_cols, *FACT_COLUMNS)
 
     def rejects(self) -> DataFrame:
-        df = read_latest(self.spark, self.path + "/kind=reject", schema=self.ddl)
+        df = read_latest(self.spark, self.path).where(F.col("kind") == F.lit("reject"))
         return df.select(*self.key_cols, self.value_col, "reason")
 
 

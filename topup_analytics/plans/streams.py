@@ -67,7 +67,7 @@ def running_report(
     on_batch = None
     if kv_store is not None:
         def on_batch(emitted: DataFrame, batch_id: int) -> None:
-            publish_daily_totals(emitted, kv_store, version=batch_id)
+            publish_daily_totals(emitted, kv_store)
     runner.run(running_writer(facts, report, table, on_batch), _checkpoint(out_dir, name), trigger_interval,
                spark, STATE_PARTITIONS[name])
     return runner.latest_per_key(table.read(), keys)
@@ -207,9 +207,13 @@ def topup_stream_job(
     out_dir: str,
     trigger_interval: str | None = None,
     kv_store=None,
+    keep_running: bool = False,
 ) -> StreamJobOutputs:
     """The whole streaming job, as two checkpointed queries over the same topic.
 
+    It returns once everything available is processed, or with ``keep_running``
+    and a ``trigger_interval`` only when one of the queries is stopped or fails.
+
     1. Running daily totals in streaming state, stored per batch and published
        to the key-value store as absolute values.
     2. Per micro-batch, from one shared set of batch facts: hourly failures by
@@ -230,7 +234,7 @@ def topup_stream_job(
     outputs.rejects.empty = rejected_records(nothing).select(*RECORD_KEY, "value", "reason")
 
     def publish(emitted: DataFrame, batch_id: int) -> None:
-        publish_daily_totals(emitted, kv, version=batch_id)
+        publish_daily_totals(emitted, kv)
 
     daily = runner.start(
         running_writer(_kept_facts(records, None), reports.daily_kpis, outputs.daily_totals, publish),
@@ -252,6 +256,13 @@ def topup_stream_job(
         spark,
         BATCH_REPORT_PARTITIONS,
     )
-    runner.finish(daily, trigger_interval)
-    runner.finish(per_batch, trigger_interval)
+    try:
+        if keep_running and trigger_interval:
+            spark.streams.awaitAnyTermination()
+        runner.finish(daily, trigger_interval)
+        runner.finish(per_batch, trigger_interval)
+    finally:
+        # When one query fails or is stopped, the other must not go on alone.
+        daily.stop()
+        per_batch.stop()
     return outputs

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topup_analytics.sinks.versioned import append_version, read_latest
+from topup_analytics.sinks.versioned import append_version, latest_rows, read_versions
 
 # Hash field of each daily measure, in the order consumers read them.
 DAILY_FIELDS = (
@@ -38,11 +38,11 @@ class TableHashStore:
         self.spark = spark
         self.path = path
 
-    def put(self, entries: DataFrame, version: int | None = None) -> None:
-        append_version(entries.select("key", "field", "value"), self.path, version)
+    def put(self, entries: DataFrame) -> None:
+        append_version(entries.select("key", "field", "value"), self.path)
 
     def read(self) -> DataFrame:
-        return read_latest(self.spark, self.path, scope=["key", "field"]).dropDuplicates(["key", "field"])
+        return latest_rows(read_versions(self.spark, self.path), ["key", "field"]).dropDuplicates(["key", "field"])
 
 
 class RedisHashStore:
@@ -54,7 +54,7 @@ class RedisHashStore:
     def __init__(self, host: str, port: int = 6379, db: int = 0, password: str | None = None):
         self.settings = {"host": host, "port": port, "db": db, "password": password}
 
-    def put(self, entries: DataFrame, version: int | None = None) -> None:
+    def put(self, entries: DataFrame) -> None:
         settings = dict(self.settings)
 
         def write_partition(rows):
@@ -70,6 +70,6 @@ class RedisHashStore:
         entries.select("key", "field", "value").foreachPartition(write_partition)
 
 
-def publish_daily_totals(daily: DataFrame, store, version: int | None = None) -> None:
-    store.put(daily_hash_entries(daily), version)
+def publish_daily_totals(daily: DataFrame, store) -> None:
+    store.put(daily_hash_entries(daily))
 

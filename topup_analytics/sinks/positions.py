@@ -42,4 +42,4 @@ class TablePositionStore:
         updates = self._updates()
         if updates is not None:
             base = base.unionByName(updates)
-        return latest_rows(base, scope=["group_id", "field"]).dropDuplicates(["group_id", "field"])
+        return latest_rows(base, ["group_id", "field"]).dropDuplicates(["group_id", "field"])

@@ -6,7 +6,7 @@ Two backends share one interface, ``replace_batch(df, batch_id)`` and ``read()``
   writer: it deletes the batch's rows with one statement on the driver, then
   appends the batch with ``batchsize`` rows per round trip from every task.
 * :class:`ParquetBatchTable` keeps the table as Parquet on shared storage,
-  partitioned by ``batch_id``; a rewrite appends a newer version that readers
+  a folder per write; a rewrite appends a newer version of its batch that readers
   prefer (see :mod:`topup_analytics.sinks.versioned`).
 
 Table names follow the report consumers: ``protime`` (hourly failures by
@@ -47,11 +47,11 @@ class ParquetBatchTable:
         self.empty = empty
 
     def replace_batch(self, df: DataFrame, batch_id: int) -> None:
-        append_version(with_batch_id(df, batch_id), self.path, partition_by=["batch_id"])
+        append_version(with_batch_id(df, batch_id), self.path, scope=str(batch_id))
 
     def read(self) -> DataFrame:
         try:
-            rows = read_latest(self.spark, self.path, scope=["batch_id"])
+            rows = read_latest(self.spark, self.path, "batch_id")
         except AnalysisException:
             if self.empty is None:
                 raise
@@ -90,12 +90,9 @@ class JdbcBatchTable:
             props.setProperty(key, value)
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
-            meta = conn.getMetaData().getTables(None, None, self.name, None)
-            exists = meta.next()
-            if not exists:
-                meta = conn.getMetaData().getTables(None, None, self.name.upper(), None)
-                exists = meta.next()
-            if exists:
+            # Databases may store the name as given, in capitals or in small letters.
+            names = (self.name, self.name.upper(), self.name.lower())
+            if any(conn.getMetaData().getTables(None, None, name, None).next() for name in names):
                 stmt = conn.prepareStatement(f"DELETE FROM {self.name} WHERE batch_id = ?")
                 stmt.setLong(1, batch_id)
                 stmt.executeUpdate()

@@ -1,20 +1,22 @@
 """Append-only tables whose readers see the latest write.
 
 Job outputs that a rerun or a replayed micro-batch must *replace* are never
-deleted and rewritten. Each write appends its rows with a larger
-``write_version``; readers keep, within each scope (the whole table, or one
-``batch_id``), only the rows of the largest version. A crash half way through a
-write therefore never loses the previous result, and no existing file is
-touched.
+deleted and rewritten. Each write puts its rows into a new ``write_version``
+folder and then adds one commit row with its scope (the whole table, or one
+``batch_id``), version and column types. Readers take the newest committed
+version of each scope. A write without any rows therefore replaces earlier rows
+too, an interrupted one is never seen, and only the folders that count are read.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 VERSION_COL = "write_version"
 
@@ -25,41 +27,46 @@ def next_version() -> int:
 
 
 def append_version(
-    df: DataFrame, path: str, version: int | None = None, partition_by: Sequence[str] = ()
+    df: DataFrame, path: str, version: int | None = None, partition_by: Sequence[str] = (), scope: str = ""
 ) -> int:
-    """Append ``df`` to the Parquet table at ``path`` as one new version; returns the version."""
+    """Write ``df`` to the Parquet table at ``path`` as the new version of ``scope``; returns the version."""
     version = next_version() if version is None else version
-    writer = df.withColumn(VERSION_COL, F.lit(version).cast("long")).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    rows = df.withColumn(VERSION_COL, F.lit(version).cast("long"))
+    rows.write.mode("append").partitionBy(VERSION_COL, *partition_by).parquet(path)
+    commit = df.sparkSession.range(1).select(
+        F.lit(scope).alias("scope"), F.lit(version).cast("long").alias("version"), F.lit(rows.schema.json()).alias("columns")
+    )
+    commit.coalesce(1).write.mode("append").parquet(_commits(path))
     return version
 
 
-def latest_rows(table: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Rows of ``table`` carrying the largest version within each ``scope`` group.
-
-    With no scope the largest version of the whole table is one number, joined
-    back as a one-row broadcast. With a scope the per-group maxima are one row
-    per group and are joined back by key.
-    """
-    if not scope:
-        latest = F.broadcast(table.agg(F.max(VERSION_COL).alias("_latest")))
-        return table.join(latest, F.col(VERSION_COL) == F.col("_latest")).drop("_latest", VERSION_COL)
-    latest = table.groupBy(*scope).agg(F.max(VERSION_COL).alias("_latest"))
-    return (
-        table.join(latest, on=list(scope))
-        .where(F.col(VERSION_COL) == F.col("_latest"))
-        .drop("_latest", VERSION_COL)
-    )
+def _commits(path: str) -> str:
+    return f"{path}/_commits"
+
+
+def _read(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, int]:
+    """All rows with their version, the commits, and the newest version."""
+    commits = spark.read.schema("scope string, version long, columns string").parquet(_commits(path))
+    newest = commits.orderBy(F.desc("version")).first()
+    return spark.read.schema(T.StructType.fromJson(json.loads(newest.columns))).parquet(path), commits, newest.version
+
+
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Every row ever written to the table at ``path``, with its ``write_version``."""
+    return _read(spark, path)[0]
+
 
+def latest_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``table`` carrying the largest version of their ``keys``."""
+    latest = table.groupBy(*keys).agg(F.max(VERSION_COL).alias("_latest"))
+    return table.join(latest, on=list(keys)).where(F.col(VERSION_COL) == F.col("_latest")).drop("_latest", VERSION_COL)
 
-def read_latest(spark: SparkSession, path: str, scope: Sequence[str] = (), schema: str | None = None) -> DataFrame:
-    """The latest rows of the table at ``path``.
 
-    Give ``schema`` (including ``write_version`` and any partition columns) for
-    tables partitioned by text keys, so that folder names such as ``20260301``
-    are read back as text rather than as numbers.
-    """
-    reader = spark.read.schema(schema) if schema else spark.read
-    return latest_rows(reader.parquet(path), scope)
+def read_latest(spark: SparkSession, path: str, scope_col: str | None = None) -> DataFrame:
+    """The newest version of the table at ``path``, or of each value of ``scope_col`` in it."""
+    rows, commits, newest = _read(spark, path)
+    if scope_col is None:
+        return rows.where(F.col(VERSION_COL) == newest).drop(VERSION_COL)
+    latest = commits.groupBy("scope").agg(F.max("version").alias("version"))
+    same = (F.col(VERSION_COL) == F.col("version")) & (F.col(scope_col).cast("string") == F.col("scope"))
+    return rows.join(latest, same, "left_semi").drop(VERSION_COL)
