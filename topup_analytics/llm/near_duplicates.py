@@ -4,9 +4,9 @@
    one class. A class has 256 registers: the smallest hash in each bucket, cut to
    its leading-zero count and ten mantissa bits.
 2. Classes that agree in a band of registers are candidates. Each is compared
-   with the smallest class of its band first. The Jaccard estimate from the
-   registers, corrected for chance agreement, rules out most candidates; the
-   others are confirmed on their full shingle sets.
+   with the band's hub first, the class that agrees with most others. The Jaccard
+   estimate from the registers, corrected for chance agreement, rules out most
+   candidates; the others are confirmed on their full shingle sets.
 3. Bands whose classes are not all connected by then are compared in full, block
    by block, so no link depends on the choice of the first partner.
 
@@ -62,10 +62,17 @@ def estimate(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(same - both * chance, 0) / np.maximum(filled, 1), filled
 
 
-def _plausible(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """Whether the similarity may reach ``percent``, five standard errors allowed."""
+def _plausible(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether the similarity may reach ``percent``, 4.5 standard errors allowed.
+
+    ``sizes`` are the summed sizes of both sets. Filled registers sample the union
+    without replacement, so the fewer elements they leave out, the surer the estimate.
+    """
     near, filled = estimate(a, b)
-    return near >= percent / 100 - 5 * np.sqrt(percent / 100 * (1 - percent / 100) / np.maximum(filled, 1))
+    filled, least = np.maximum(filled, 1), percent / 100
+    union = np.maximum(sizes / (1 + least), filled)
+    error = np.sqrt(least * (1 - least) / filled * (union - filled + 1) / union)
+    return near >= least - 4.5 * error - 1 / filled
 
 
 def _rows(column: pa.Array) -> np.ndarray:
@@ -103,16 +110,21 @@ def sign_texts(docs: DataFrame, words: int) -> DataFrame:
     return _arrow_map(texts, sign, "doc_id long, text_key long, n_shingles long, class long, registers binary")
 
 
+def _band_names(signs: np.ndarray) -> np.ndarray:
+    """A name for each band of register rows, 0 for a band without a filled register."""
+    bands = signs[:, : signs.shape[1] // BAND * BAND].reshape(len(signs), -1, BAND)
+    turns = mix(np.arange(1, BAND + 1, dtype=np.uint64)) | np.uint64(1)
+    names = mix((bands.astype(np.uint64) * turns).sum(axis=2) + mix(np.arange(bands.shape[1], dtype=np.uint64) + np.uint64(99)))
+    return np.where((bands != EMPTY).any(axis=2), names | np.uint64(1), np.uint64(0)).view(np.int64)
+
+
 def _bands(classes: DataFrame) -> DataFrame:
     """``band, class`` for every band with a filled register."""
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = _rows(batch.column(1))
-        bands = rows[:, : rows.shape[1] // BAND * BAND].reshape(len(rows), -1, BAND)
-        turns = mix(np.arange(1, BAND + 1, dtype=np.uint64)) | np.uint64(1)
-        names = mix((bands.astype(np.uint64) * turns).sum(axis=2) + mix(np.arange(bands.shape[1], dtype=np.uint64) + np.uint64(99)))
-        row, band = np.nonzero((bands != EMPTY).any(axis=2))
-        return pa.RecordBatch.from_arrays([pa.array(names[row, band].view(np.int64)), batch.column(0).take(pa.array(row))], ["band", "class"])
+        names = _band_names(_rows(batch.column(1)))
+        row, band = np.nonzero(names)
+        return pa.RecordBatch.from_arrays([pa.array(names[row, band]), batch.column(0).take(pa.array(row))], ["band", "class"])
 
     return _arrow_map(classes.select("class", "registers"), cut, "band long, class long")
 
@@ -123,8 +135,8 @@ def _plausible_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> Data
     other = classes.select(F.col("class").alias("b"), F.col("n_shingles").alias("m"), F.col("registers").alias("y"))
     sized = pairs.join(own, "a").join(other, "b").filter(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
     return _arrow_map(
-        sized.select("a", "b", "x", "y"),
-        lambda batch: _keep(batch, _plausible(_rows(batch.column(2)), _rows(batch.column(3)), percent)),
+        sized.select("a", "b", "x", "y", (F.col("n") + F.col("m")).alias("sizes")),
+        lambda batch: _keep(batch, _plausible(_rows(batch.column(2)), _rows(batch.column(3)), batch.column(4).to_numpy(), percent)),
         "a long, b long",
     )
 
@@ -168,17 +180,20 @@ def _unconnected_pairs(shared: DataFrame, roots: DataFrame, classes: DataFrame,
     own = F.pmod(F.xxhash64("class", "band"), F.col("blocks"))
     units = members.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
     unit = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))
-    units = units.select(unit.alias("unit"), "class", "root", "n_shingles", "registers")
+    units = units.select(unit.alias("unit"), "class", "root", "n_shingles", "registers", "band")
 
     def compare(table: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int]]:
         unit, name, root, size = (table.column(i).to_numpy(zero_copy_only=False) for i in range(4))
-        signs = _rows(table.column(4))
+        signs, band = _rows(table.column(4)), table.column(5).to_numpy(zero_copy_only=False)
+        names = _band_names(signs)
         edges = [0, *(np.flatnonzero(np.diff(unit)) + 1).tolist(), len(unit)]
         for a, b in zip(edges, edges[1:]):
             for i in range(a, b - 1):
                 j = np.arange(i + 1, b)
                 j = j[(root[j] != root[i]) & (np.minimum(size[j], size[i]) * 100 >= np.maximum(size[j], size[i]) * percent)]
-                for k in j[_plausible(signs[j], signs[i], percent)].tolist() if len(j) else ():
+                # A pair is left to the first band that it shares.
+                j = j[names[i][((names[j] == names[i]) & (names[i] != 0)).argmax(axis=1)] == band[i]] if len(j) else j
+                for k in j[_plausible(signs[j], signs[i], size[j] + size[i], percent)].tolist() if len(j) else ():
                     yield int(name[i]), int(name[k])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,21 +235,29 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     classes = written(classes, "classes")
     # Smaller sets are only similar enough when equal.
     bands = _bands(classes.filter(F.col("n_shingles") * (100 - percent) >= percent))
-    hubs = bands.groupBy("band").agg(F.min("class").alias("hub"), F.count("*").alias("members")).filter("members > 1")
-    shared = written(bands.join(hubs.select("band", "hub"), "band"), "shared-bands")
-    pairs = shared.filter("class <> hub").select(F.col("class").alias("a"), F.col("hub").alias("b")).distinct()
-    pairs = written(_plausible_pairs(pairs, classes, percent), "hub-pairs")
-    first = written(pairs.groupBy("a").agg(F.min("b").alias("b")), "first-pairs")
-    links = written(_confirmed(first, classes, docs, words, percent), "first-links")
-    roots = connected_components(links)
-
-    rest = pairs.join(first, ["a", "b"], "left_anti").union(_unconnected_pairs(shared, roots, classes, percent))
-    root_a, root_b = (roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-    rest = rest.distinct().join(root_a, "a", "left").join(root_b, "b", "left")
-    rest = written(rest.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"), "other-pairs")
-    links = links.union(written(_confirmed(rest, classes, docs, words, percent), "other-links"))
-
-    roots = connected_components(links)
+    filled = bands.groupBy("band").agg(F.count("*").alias("members")).filter("members > 1")
+    shared = written(bands.join(filled, "band"), "shared-bands")
+    reach = shared.groupBy("class").agg(F.sum("members").alias("reach"))
+    hubs = shared.join(reach, "class").groupBy("band").agg(F.max_by("class", "reach").alias("hub"))
+    pairs = shared.join(hubs, "band").filter("class <> hub").groupBy(F.col("class").alias("a"), F.col("hub").alias("b")).count()
+    plausible = _plausible_pairs(pairs, classes, percent).join(pairs, ["a", "b"])
+    pairs = written(plausible, "hub-pairs")
+
+    def connect(pairs: DataFrame, roots: DataFrame | None, links: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """Confirm the pairs that are not connected yet; the new components and all links."""
+        if roots:
+            root_a, root_b = (roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
+            pairs = pairs.join(root_a, "a", "left").join(root_b, "b", "left")
+            pairs = pairs.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
+        pairs = written(pairs.select("a", "b"), "pairs")
+        new = written(_confirmed(pairs, classes, docs, words, percent), "links")
+        links = links.union(new) if links else new
+        return connected_components(links), links
+
+    # The partner that a class shares most bands with, then the other hubs, then everyone else.
+    roots, links = connect(pairs.groupBy("a").agg(F.max_by("b", "count").alias("b")), None, None)
+    roots, links = connect(pairs, roots, links)
+    roots, links = connect(_unconnected_pairs(shared.select("band", "class"), roots, classes, percent), roots, links)
     placed = classes.join(roots, classes["class"] == roots["node"], "left")
     placed = placed.select("class", "first_doc", F.coalesce("root", "class").alias("root"))
     names = placed.groupBy("root").agg(F.min("first_doc").alias("component_id"))
