@@ -16,12 +16,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars are left. Sums and joins are distributed; a pass ends in a stored table.
     """
     stars = written(_directed(links), "links")
+    before = _state(stars)
     while True:
         larger = _point(stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b"))), "b > a")
         new = written(_point(larger, "true"), "links")
-        if _state(new) == _state(stars):
+        after = _state(new)
+        if after == before:
             return new.select(F.col("a").alias("node"), F.col("b").alias("root")).union(new.select("b", "b").distinct())
-        stars = new
+        stars, before = new, after
 
 
 def _directed(links: DataFrame) -> DataFrame:

@@ -239,9 +239,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shared = written(bands.join(filled, "band"), "shared-bands")
     reach = shared.groupBy("class").agg(F.sum("members").alias("reach"))
     hubs = shared.join(reach, "class").groupBy("band").agg(F.max_by("class", "reach").alias("hub"))
-    pairs = shared.join(hubs, "band").filter("class <> hub").groupBy(F.col("class").alias("a"), F.col("hub").alias("b")).count()
-    plausible = _plausible_pairs(pairs, classes, percent).join(pairs, ["a", "b"])
-    pairs = written(plausible, "hub-pairs")
+    pairs = shared.join(hubs, "band").filter("class <> hub").select(F.col("class").alias("a"), F.col("hub").alias("b")).distinct()
+    pairs = _plausible_pairs(pairs, classes, percent)
 
     def connect(pairs: DataFrame, roots: DataFrame | None, links: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         """Confirm the pairs that are not connected yet; the new components and all links."""
@@ -254,9 +253,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         links = links.union(new) if links else new
         return connected_components(links), links
 
-    # The partner that a class shares most bands with, then the other hubs, then everyone else.
-    roots, links = connect(pairs.groupBy("a").agg(F.max_by("b", "count").alias("b")), None, None)
-    roots, links = connect(pairs, roots, links)
+    # The hubs first, then everyone else.
+    roots, links = connect(pairs, None, None)
     roots, links = connect(_unconnected_pairs(shared.select("band", "class"), roots, classes, percent), roots, links)
     placed = classes.join(roots, classes["class"] == roots["node"], "left")
     placed = placed.select("class", "first_doc", F.coalesce("root", "class").alias("root"))
