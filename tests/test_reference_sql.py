@@ -8,7 +8,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from topup_analytics.plans import backfill, batch, batch_sql, diagnostics, resume, sinks
+from topup_analytics.plans import backfill, batch, batch_sql, diagnostics, nightly, resume, settlement, sinks
 
 CASES = {
     "parse_log": (batch.parse_log_job, batch_sql.PARSE_LOG_SQL),
@@ -57,6 +57,9 @@ CASES = {
     "publish_log": (sinks.publish_lines_job, batch_sql.PUBLISH_LOG_SQL),
     "reject_reasons_by_partition": (diagnostics.reject_reasons_by_partition_job,
                                     batch_sql.REJECT_REASONS_BY_PARTITION_SQL),
+    "failure_causes_daily": (diagnostics.failure_causes_daily_job, batch_sql.FAILURE_CAUSES_DAILY_SQL),
+    "topup_settlement_job": (settlement.topup_settlement_job, batch_sql.TOPUP_SETTLEMENT_SQL),
+    "topup_nightly_job": (nightly.topup_nightly_job, batch_sql.TOPUP_NIGHTLY_SQL),
     "reject_reasons_daily": (diagnostics.reject_reasons_daily_job, batch_sql.REJECT_REASONS_DAILY_SQL),
 }
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topup_analytics.functions.times import day_key_number, epoch_millis, utc_day_number
-from topup_analytics.operators.classify import REJECT_REASONS
+from topup_analytics.functions.times import day_key_number, epoch_millis, minute_is_valid, utc_day_number
+from topup_analytics.operators.classify import FILTERED_INTERFACE, KEPT, REJECT_REASONS
 
 # Relative standard deviation asked of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -132,3 +132,23 @@ def reject_reasons_daily(classified: DataFrame) -> DataFrame:
         .groupBy(arrival_day.alias("arrival_day"), F.col("outcome").alias("reason"))
         .agg(F.count(F.lit(1)).alias("records"))
     )
+
+
+def failure_causes_daily(classified: DataFrame) -> DataFrame:
+    """Why orders failed, per request day: result codes of the interface and of the business step.
+
+    Interface errors never become facts, so this is the only report that shows
+    them. ``lost_money`` adds up the fees the failed records carry; a record
+    without a valid fee adds nothing.
+    """
+    interface = (F.col("outcome") == FILTERED_INTERFACE) & minute_is_valid(F.col("request_id"))
+    business = (F.col("outcome") == KEPT) & (F.col("is_success") == 0)
+    stage = F.when(interface, F.lit("interface")).when(business, F.lit("business"))
+    code = F.when(interface, F.col("interface_result")).otherwise(F.col("business_result"))
+    return (
+        classified.select(F.substring("request_id", 1, 8).alias("day_key"), stage.alias("stage"), code.alias("code"),
+                          F.coalesce("fee_value", F.lit(0.0)).alias("fee"))
+        .where(F.col("stage").isNotNull())
+        .groupBy("day_key", "stage", "code")
+        .agg(F.count(F.lit(1)).alias("failures"), F.sum("fee").alias("lost_money"))
+    )

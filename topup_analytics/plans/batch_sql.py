@@ -245,3 +245,26 @@ REJECT_REASONS_DAILY_SQL = _log(
     "SELECT strftime(CAST(timezone('UTC', arrival_ts) AS DATE), '%Y%m%d') AS arrival_day, outcome AS reason, "
     f"count(*) AS records FROM classified WHERE outcome IN ({_REJECT_REASONS}) GROUP BY ALL"
 )
+FAILURE_CAUSES_DAILY_SQL = _log(
+    "SELECT substr(request_id, 1, 8) AS day_key, stage, code, count(*) AS failures, "
+    "sum(coalesce(fee_value, 0.0)) AS lost_money FROM ("
+    "SELECT request_id, fee_value, 'interface' AS stage, interface_result AS code FROM classified "
+    "WHERE outcome = 'filtered_interface' AND minute_ok UNION ALL "
+    "SELECT request_id, fee_value, 'business', business_result FROM classified "
+    "WHERE outcome = 'kept' AND NOT success) GROUP BY ALL"
+)
+TOPUP_SETTLEMENT_SQL = (
+    f"{_BOTH_SOURCE}{_CLASSIFY}\nSELECT day_key, province, count(*) AS orders, "
+    "CAST(sum(is_success) AS BIGINT) AS successes, sum(fee) AS money, CAST(sum(copies - 1) AS BIGINT) AS repeats, "
+    "sum(fee * (copies - 1)) AS repeated_money FROM (SELECT doc_text, day_key, province, is_success, fee, "
+    "count(*) AS copies FROM facts GROUP BY ALL) GROUP BY day_key, province"
+)
+TOPUP_NIGHTLY_SQL = _log(
+    "SELECT run_day, day_key, added_orders, CAST(sum(added_orders) OVER so_far AS BIGINT) AS orders, "
+    "sum(added_money) OVER so_far AS money, CAST(sum(added_successes) OVER so_far AS BIGINT) AS successes, "
+    "CAST(sum(added_latency) OVER so_far AS BIGINT) AS total_latency_ms FROM ("
+    "SELECT strftime(CAST(timezone('UTC', arrival_ts) AS DATE), '%Y%m%d') AS run_day, day_key, "
+    "count(*) AS added_orders, sum(fee) AS added_money, sum(is_success) AS added_successes, "
+    "sum(latency_ms) AS added_latency FROM facts GROUP BY ALL) "
+    "WINDOW so_far AS (PARTITION BY day_key ORDER BY run_day)"
+)

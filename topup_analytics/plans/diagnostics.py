@@ -104,3 +104,8 @@ def offset_store_upsert_job(
     store.write(positions.positions_after_reading(tables.topic_records(spark, data_dir), group))
     return store.read()
 
+
+
+def failure_causes_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request day: failures by stage and result code, and the fees of the failed records."""
+    return quality.failure_causes_daily(classify_records(tables.topic_records(spark, data_dir)))

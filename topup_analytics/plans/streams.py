@@ -9,7 +9,7 @@ return their final result read back from the tables they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topup_analytics.operators import facts as fact_ops
@@ -21,7 +21,7 @@ from topup_analytics.sinks.relational import ParquetBatchTable
 from topup_analytics.sources.dictionary import ProvinceDimension
 from topup_analytics.sources.files import stream_log_files
 from topup_analytics.streaming import runner
-from topup_analytics.streaming.per_batch import BATCH_REPORT_PARTITIONS, BATCH_REPORTS, BatchReportHandler
+from topup_analytics.streaming.per_batch import BATCH_REPORT_PARTITIONS, BATCH_REPORTS, BatchReportHandler, batch_progress
 from topup_analytics.streaming.running import RUNNING_REPORTS, STATE_PARTITIONS, running_writer
 from topup_analytics.streaming.source import STREAM_COLUMNS, LogSource
 
@@ -131,6 +131,40 @@ def throttled_intake(
     return intake.read().select("batch_id", "topic", "partition", "records")
 
 
+def backlog_by_batch(
+    spark: SparkSession,
+    source: LogSource,
+    log: DataFrame,
+    out_dir: str,
+    trigger_interval: str | None = DEFAULT_TRIGGER_INTERVAL,
+) -> DataFrame:
+    """How many offsets of every partition were still unread after each batch of the capped stream.
+
+    ``log`` is the whole log as a table, complete before the first batch. A
+    partition from which a batch read nothing keeps its position. The result has
+    one row per batch and partition, built from one row per partition and the
+    stored positions; the log itself is read once for its offset range.
+    """
+    progress = ParquetBatchTable(spark, out_dir, "progress", batch_progress(_empty_like(spark, source.read(spark))))
+    writer = source.read(spark).writeStream.foreachBatch(BatchReportHandler(None, {}, progress=progress))
+    runner.run(writer, _checkpoint(out_dir, "progress"), trigger_interval, spark, BATCH_REPORT_PARTITIONS)
+    read = progress.read()
+    ends = log.groupBy("topic", "partition").agg(
+        F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("log_end_offset")
+    )
+    last = read.agg(F.max("batch_id")).first()[0]
+    batches = F.array().cast("array<bigint>") if last is None else F.expr(f"sequence(0L, {last}L)")
+    grid = ends.withColumn("batch_id", F.explode(batches))
+    so_far = Window.partitionBy("topic", "partition").orderBy("batch_id")
+    position = F.coalesce(F.max("next_offset").over(so_far), F.col("first_offset"))
+    return (
+        grid.join(read, ["batch_id", "topic", "partition"], "left")
+        .withColumn("next_offset", position)
+        .select("batch_id", "topic", "partition", "next_offset", "log_end_offset",
+                (F.col("log_end_offset") - F.col("next_offset")).alias("backlog"))
+    )
+
+
 def raw_records(spark: SparkSession, source: LogSource, out_dir: str, trigger_interval: str | None = None):
     """Land the raw stream exactly once in a Parquet folder and read it back."""
     path = f"{out_dir.rstrip('/')}/records"

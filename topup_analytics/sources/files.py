@@ -43,9 +43,9 @@ def lines_of_files(files: DataFrame, root: str) -> DataFrame:
     """``file_name, line`` of a ``binaryFile`` frame, one row per line.
 
     A final ``\\n`` ends the last line rather than starting an empty one, as with
-    any line reader.
+    any line reader. A byte that is not UTF-8 spoils its own line only: it becomes U+FFFD.
     """
-    text = F.decode(F.col("content"), "UTF-8")
+    text = F.col("content").cast("string")
     pieces = F.split(text, "\n", -1)
     # Drop the empty piece after a final line terminator (and the one piece of an empty file).
     pieces = F.when(F.get(pieces, F.size(pieces) - 1) == F.lit(""), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(

@@ -25,7 +25,7 @@ class LogSource:
 
     ``kafka_options`` are passed to the Kafka source as they are and must name
     the brokers and the topic (``kafka.bootstrap.servers``, ``subscribe``).
-    ``landed_path`` is a folder of Parquet files with the topic record columns.
+    ``landed_path`` is a folder of Parquet files with the topic record columns, at any depth.
     ``max_records_per_trigger`` caps the records of one micro-batch on Kafka;
     ``max_files_per_trigger`` caps the files of one micro-batch on a folder.
     ``starting_offsets`` is where a new Kafka query begins: ``earliest`` or a
@@ -56,7 +56,8 @@ class LogSource:
             )
         if not self.landed_path:
             raise ValueError("give kafka_options or landed_path")
-        reader = spark.readStream.schema(TOPIC_RECORD)
+        # The columns are all inside the files; folder names carry none.
+        reader = spark.readStream.schema(TOPIC_RECORD).option("recursiveFileLookup", "true")
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
         return reader.parquet(self.landed_path).select(*STREAM_COLUMNS)
