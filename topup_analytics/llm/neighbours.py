@@ -26,7 +26,8 @@ CALIBRATION_QUERIES = 200
 
 BRANCHES = 8
 LEAF_VECTORS = 256  # of all vectors; with more than TREE_SAMPLE / 4 leaves' worth, leaves grow instead
-BLOCK = 8192  # vectors of one leaf that are searched together
+BRANCH_GROUPS = 32  # neighbouring leaves are searched together, in at most so many groups
+BLOCK = 8192  # vectors of one group that are searched together
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -108,6 +109,14 @@ def _nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, querie
     return pa.table(columns, names=["query_id", "vec_id", "score"])
 
 
+def _best_of(found: pa.Table, count: int) -> pa.Table:
+    """The ``count`` nearest of each query in ``found``."""
+    query, name, score = (found[c].to_numpy() for c in found.column_names)
+    order = np.lexsort((name, -score, query))
+    first = np.searchsorted(query[order], query[order])
+    return found.take(pa.array(order[np.arange(len(order)) - first < count]))
+
+
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -167,6 +176,10 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, recall: fl
     filled = np.zeros(tree.leaves, np.int64)
     for leaf, n in placed.groupBy("leaf").count().collect():
         filled[leaf] = n
+    # Leaves are numbered along the tree, so a group holds neighbouring ones.
+    groups = min(BRANCH_GROUPS, tree.leaves)
+    group_of = np.arange(tree.leaves) * groups // tree.leaves
+    blocks = -(-np.bincount(group_of, filled, groups).astype(np.int64) // BLOCK)
 
     queries = placed.filter(is_query)
     share = CALIBRATION_QUERIES / max(1, queries.count())
@@ -178,34 +191,47 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, recall: fl
         needed = sorted(turn[i][leaf] + 1 for i, leaf in truth)
         visits = needed[min(len(needed) - 1, int(recall * len(needed)))] if needed else 1
 
-    blocks = -(-filled // BLOCK)
-
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, leaf, block = [], [], []
+            row, group, block, leaves = [], [], [], []
             for i, query in enumerate(_matrix(batch.column(1)) if batch.num_rows else ()):
-                seen = 0
-                for k, to in enumerate(tree.visits(query)):
+                seen, visited = 0, {}
+                for k, leaf in enumerate(tree.visits(query)):
                     if k >= visits and seen > count:
                         break
-                    seen += filled[to]
-                    for b in range(blocks[to]):
+                    seen += filled[leaf]
+                    visited.setdefault(group_of[leaf], []).append(leaf)
+                for g, own in visited.items():
+                    for b in range(blocks[g]):
                         row.append(i)
-                        leaf.append(to)
+                        group.append(g)
                         block.append(b)
+                        leaves.append(own)
             taken = batch.take(pa.array(row, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(leaf, pa.int32()), pa.array(block, pa.int32())], ["vec_id", "embedding", "leaf", "block"])
+            columns = [*taken.columns, pa.array(group, pa.int32()), pa.array(block, pa.int32()), pa.array(leaves, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["vec_id", "embedding", "group", "block", "leaves"])
 
     def search(members: pa.Table, asked: pa.Table) -> pa.Table:
-        if not members.num_rows or not asked.num_rows:
-            return _nearest(*[np.zeros(0)] * 4, count)
-        return _nearest(members["vec_id"].to_numpy(), _matrix(members["embedding"]), asked["vec_id"].to_numpy(), _matrix(asked["embedding"]), count)
-
-    routed = queries.select("vec_id", "embedding").mapInArrow(route, "vec_id long, embedding array<float>, leaf int, block int")
-    per_leaf = F.array(*[F.lit(int(b)) for b in blocks]) if blocks.max() > 1 else None
-    block = F.lit(0) if per_leaf is None else F.pmod(by_hash, F.element_at(per_leaf, F.col("leaf") + 1))
-    members = placed.withColumn("block", block.cast("int"))
-    found = members.groupBy("leaf", "block").cogroup(routed.groupBy("leaf", "block")).applyInArrow(search, _FOUND)
+        """The nearest of the group's vectors to each query, among the leaves that the query visits."""
+        found = [_nearest(*[np.zeros(0)] * 4, count)]
+        if members.num_rows and asked.num_rows:
+            ids, vectors, leaf = members["vec_id"].to_numpy(), _matrix(members["embedding"]), members["leaf"].to_numpy()
+            query_ids, queries = asked["vec_id"].to_numpy(), _matrix(asked["embedding"])
+            wanted = asked["leaves"].combine_chunks()
+            visitor, visited = wanted.value_parent_indices().to_numpy(), wanted.flatten().to_numpy()
+            for one in np.unique(leaf):
+                here, by = leaf == one, visitor[visited == one]
+                if len(by):
+                    found.append(_nearest(ids[here], vectors[here], query_ids[by], queries[by], count))
+        return _best_of(pa.concat_tables(found), count)
+
+    routed = queries.select("vec_id", "embedding").mapInArrow(
+        route, "vec_id long, embedding array<float>, group int, block int, leaves array<int>"
+    )
+    by_group = F.array(*[F.lit(int(n)) for n in blocks])
+    members = placed.withColumn("group", F.floor(F.col("leaf") * F.lit(groups) / F.lit(tree.leaves)).cast("int"))
+    members = members.withColumn("block", F.pmod(by_hash, F.element_at(by_group, F.col("group") + 1)).cast("int"))
+    found = members.groupBy("group", "block").cogroup(routed.groupBy("group", "block")).applyInArrow(search, _FOUND)
     return _top(found, count).select("query_id", "rank", "vec_id", "score")
 
 
