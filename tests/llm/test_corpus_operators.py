@@ -116,6 +116,16 @@ def test_next_text_in_id_order(docs, empty):
     assert fingerprints.with_next_text(empty, pairs, "text string, after string").count() == 0
 
 
+def test_next_text_is_compared_with_the_text_itself(spark, tmp_path):
+    base, other = (" ".join(_texts(400)[k::2])[:4000] for k in (0, 1))
+    rows = [(0, base), (1, other), (2, other), (3, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in fingerprints.fingerprint_edits_job(spark, str(tmp_path)).collect()}
+    own = fingerprints.fingerprints(pa.array([text for _, text in rows]))
+    assert [found[i].near_next for i in range(4)] == [fingerprints.likeness(own[i], own[(i + 1) % 4]) for i in range(4)]
+    assert found[0].near_next < 0.2 and found[1].near_next == 1 and found[2].near_next == found[3].near_next == 0
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(docs, empty):
     rows = sharding.shard_documents(docs.filter("length(text) < 1000 or text is null"), shards=4, tolerance=0.05).collect()
     by_shard = {k: list(g) for k, g in itertools.groupby(sorted(rows, key=lambda r: r.shard), lambda r: r.shard)}

@@ -150,7 +150,10 @@ def with_next_text(docs: DataFrame, function, schema: str, part_bytes: int = PAR
 
 
 def fingerprint_edits_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far a fingerprint survives an edit that replaces a text's second half by the next text's start."""
+    """How far a fingerprint survives an edit that replaces a text's second half by the next text's start.
+
+    ``near_edited`` is the likeness of a text to its edited form, ``near_next`` that to the next text.
+    """
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
 
     def compare(ids: list, texts: list[str], nexts: list[str]) -> pa.RecordBatch:
@@ -165,7 +168,7 @@ def fingerprint_edits_job(spark: SparkSession, data_dir: str) -> DataFrame:
             pa.array([row.tobytes().hex() for row in own]),
             pa.array([row.tobytes().hex() for row in changed]),
             pa.array(likeness(own, changed)),
-            pa.array(likeness(after, changed)),
+            pa.array(likeness(own, after)),
         ]
         return pa.RecordBatch.from_arrays(columns, names)
 
