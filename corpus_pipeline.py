@@ -19,7 +19,7 @@ from topup_analytics.llm.storage import read_table, written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or without a clear language."""
+    """Drop documents without letters or unlike every labelled language."""
     return keep_known_languages(docs)
 
 

@@ -225,6 +225,16 @@ def test_language_is_learned(spark, docs, empty):
     assert language.keep_known_languages(empty).count() == 0
 
 
+def test_texts_in_several_languages_or_without_labels_are_kept(spark):
+    made = {"aa": "kor tuk wak okkar", "bb": "lima seli mile ali", "cc": "zhyx vyzh xyvy"}
+    rows = [(i, made[lang], lang, "s", None) for i in range(90) for lang in [["aa", "bb", "cc"][i % 3]]]
+    rows += [(900, " ".join(made.values()), None, "s", None), (901, "это другой язык", None, "s", None), (902, "12 !! 7", None, "s", None)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    assert {r.doc_id for r in language.keep_known_languages(frame).collect()} == {*range(90), 900}
+    unlabelled = frame.withColumn("lang", mixing.F.lit(None).cast("string"))
+    assert {r.doc_id for r in language.keep_known_languages(unlabelled).collect()} == {*range(90), 900, 901}
+
+
 def test_text_scores(docs, empty):
     found = language_model.score_texts(docs, mixing.F.col("doc_id") % 5 != 0, training_tokens=5000).collect()
     words = {r.doc_id: [*re.findall(r"[^\x20\x09-\x0D]+", r.text or ""), None] for r in docs.collect()}

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topup_analytics.llm.gru import ByteTagger
@@ -28,7 +28,11 @@ TRAINING_WORDS = 24
 # Distinct words that a worker remembers before it starts over.
 KEPT_WORDS = 1_000_000
 
+# A pair of bytes is usual in a language if it makes up this share of all pairs in its words.
+USUAL_PAIR = 1e-5
+
 _letters = re.compile(r"[^\W\d_]{1,16}").findall
+_no_letters = re.compile(r"[\W\d_]+")
 
 
 class LanguageModel:
@@ -116,10 +120,49 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def keep_known_languages(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """``docs`` without the texts whose language is unknown or less probable than ``min_score``."""
-    found = predict_languages(docs, train_language_model(docs))
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("doc.*")
+def _letter_pairs(text: str | None) -> np.ndarray:
+    """Neighbouring bytes in a text's words, each word with a space at either end; none without letters."""
+    words = _no_letters.sub(" ", (text or "").lower()).strip()
+    data = np.frombuffer(f" {words} ".encode() if words else b"", np.uint8).astype(np.int64)
+    return data[:-1] * 256 + data[1:]
+
+
+def common_letter_pairs(docs: DataFrame) -> np.ndarray:
+    """Whether each pair of bytes is usual in the words of a language of ``docs(text, lang)``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                np.add.at(sums.setdefault(lang, np.zeros(1 << 16, np.int64)), _letter_pairs(text), 1)
+        for lang, own in sums.items():
+            pairs = np.flatnonzero(own)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(pairs), pa.string()), pa.array(pairs), pa.array(own[pairs])], ["lang", "pair", "n"])
+
+    labelled = docs.filter("lang is not null and text is not null").select("text", "lang")
+    counts = labelled.mapInArrow(count, "lang string, pair long, n long").groupBy("lang", "pair").agg(F.sum("n").alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
+    usual = np.zeros(1 << 16, bool)
+    usual[[row.pair for row in counts.select("pair", share.alias("share")).filter(F.col("share") >= USUAL_PAIR).select("pair").distinct().collect()]] = True
+    return usual
+
+
+def keep_known_languages(docs: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """``docs`` without the texts that have no letters or are unlike every language of the labelled ones.
+
+    A text stays if ``min_share`` of its letter pairs are usual in some language, so
+    one in several languages does too. Without labels every text with letters stays.
+    """
+    usual = common_letter_pairs(docs)
+    if not usual.any():
+        usual[:] = True
+
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        pairs = map(_letter_pairs, texts.to_pylist())
+        return pa.array([len(own) > 0 and bool(usual[own].mean() >= min_share) for own in pairs], pa.bool_())
+
+    return docs.filter(known("text"))
 
 
 def predict_languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
