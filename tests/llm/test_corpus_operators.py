@@ -265,6 +265,18 @@ def test_main_text(spark):
     assert [found[i] for i in (60, 61, 62)] == [[], [], []]
 
 
+def test_main_text_of_pages_without_article_elements(spark):
+    texts = _texts(240)
+    page = "<html><body><nav><ul><li>{0}</li></ul></nav><div class='ad'>{1}</div><div class='%s'><h1>{1}</h1><p>{2}<p>{3}</div><footer>{0}</footer>"
+    for name in ("content", "c7"):
+        rows = [(i, (page % name).format(*texts[4 * i : 4 * i + 4])) for i in range(60)] + [(60, None)]
+        pages = spark.createDataFrame(rows, "page_id long, html string")
+        labeller = main_text.train_block_labeller(pages)
+        found = {r.page.page_id: r.blocks for r in main_text.extract_main_text(pages, labeller).collect()}
+        assert labeller.trained == (name == "content")
+        assert all(found[i] == texts[4 * i + 1 : 4 * i + 4] for i in range(60)) and found[60] == []
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(1500, 12)).astype(np.float32)

@@ -2,10 +2,11 @@
 
 Each block is read as the hashed names on its path, its hashed words and its
 length. The network learns from pages that name their parts: blocks inside an
-``article`` or ``main`` element count as main text unless a menu, form, advert,
-comment section or the like encloses them. During training, part names are
+``article`` or ``main`` element, or one of such a class, count as main text unless
+a menu, form, advert, comment section or the like encloses them. During training, part names are
 swapped for neutral ones and stray parts are put in, so the network also has to
-go by order, length and words.
+go by order, length and words. If no page names its main part, all blocks outside
+such side parts count as main text.
 """
 
 from __future__ import annotations
@@ -70,6 +71,7 @@ class BlockLabeller:
             self.weights[f"{side}_input"] = normal(PATH_NAMES + WORDS + 2, 4 * HIDDEN)
             self.weights[f"{side}_state"] = normal(HIDDEN, 4 * HIDDEN)
         self._paths: dict[tuple[str, ...], np.ndarray] = {}
+        self.trained = False
 
     def features(self, blocks: Sequence[tuple[tuple[str, ...], str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Block number, feature number and weight of everything that is known of the blocks."""
@@ -146,6 +148,7 @@ class BlockLabeller:
 
     def train(self, pages: list, passes: int = 4, batch: int = 16, rate: float = 0.02) -> None:
         """Fit to pages given as blocks and labels, with Adam and changed part names."""
+        self.trained = True
         rng, adam = np.random.default_rng(1), Adam(self.weights, rate, passes * -(-len(pages) // batch))
         for _ in range(passes):
             changed = [_changed(*pages[i], rng) for i in rng.permutation(len(pages))]
@@ -156,7 +159,9 @@ class BlockLabeller:
                 adam.update(self._gradients(read, [np.array(labels, np.float32) for _, labels in batches[i]]))
 
     def main_blocks(self, pages: Sequence[Sequence[tuple[tuple[str, ...], str]]]) -> list[np.ndarray]:
-        """For each page, which of its blocks are main text."""
+        """For each page, which of its blocks are main text; before training, all that no side part encloses."""
+        if not self.trained:
+            return [np.array([named_label(path) is not False for path, _ in blocks], bool) for blocks in pages]
         found: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
         order = sorted((i for i in range(len(pages)) if pages[i]), key=lambda i: len(pages[i]))
         at = 0
@@ -185,13 +190,25 @@ def _changed(blocks: list, labels: list[bool], rng: np.random.Generator) -> tupl
 
 
 def train_block_labeller(pages: DataFrame, count: int = TRAINING_PAGES) -> BlockLabeller:
-    """Learn from up to about ``count`` of ``pages(html)`` that name their main part."""
-    known = pages.filter(F.col("html").rlike("(?i)<(article|main)\\b")).select("html")
-    share = count / max(1, known.count())
+    """Learn from up to ``count`` of ``pages(html)`` that name their main part.
+
+    More pages are read until about so many are found or none is left.
+    """
+
+    @F.arrow_udf("boolean")
+    def names_main(htmls: pa.Array) -> pa.Array:
+        return pa.array([any(named_label(path) for path, _ in page_blocks(html or "")) for html in htmls.to_pylist()], pa.bool_())
+
+    share = count / max(1, pages.count())
     draw = F.pmod(F.xxhash64("html"), F.lit(1 << 40)) / float(1 << 40)
-    drawn = [page_blocks(row.html) for row in known.filter(draw < share).collect()]
+    while True:
+        named = pages.filter(draw < share).select("html", draw.alias("draw")).filter(names_main("html"))
+        drawn = [page_blocks(row.html) for row in named.orderBy("draw", "html").limit(count).collect()]
+        if share >= 1 or len(drawn) >= count / 2:
+            break
+        share *= 8
     labeller = BlockLabeller()
-    examples = sorted((blocks, [bool(named_label(path)) for path, _ in blocks]) for blocks in drawn if blocks)
+    examples = sorted((blocks, [bool(named_label(path)) for path, _ in blocks]) for blocks in drawn)
     if examples:
         labeller.train(examples, passes=max(4, 1600 // len(examples)))
     return labeller
