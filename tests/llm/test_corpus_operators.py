@@ -295,3 +295,15 @@ def test_neighbours_against_brute_force(spark):
         hits += len({r.vec_id for r in own} & set(best))
     assert hits >= 0.9 * 750 and {r.query_id for r in found} == set(range(0, 1500, 20))
     assert neighbours.nearest_neighbours(frame.limit(0), mixing.F.lit(True)).count() == 0
+
+
+def test_neighbour_search_is_dealt_into_bounded_blocks(spark):
+    assert neighbours.group_count(50_000, 200) == 32 and neighbours.group_count(8192 * 1000, 5000) == 1000
+    members = spark.range(2000).selectExpr("id as vec_id", "cast(id % 7 = 0 as int) as group")
+    asked = spark.range(900).selectExpr("id as vec_id", "cast(id % 3 = 0 as int) as group")
+    left, right = neighbours.in_blocks(members, asked, 2, block=100)
+    keys = ["group", "block", "part"]
+    assert all(side.groupBy(*keys).count().agg({"count": "max"}).first()[0] < 160 for side in (left, right))
+    pairs = left.join(right.withColumnRenamed("vec_id", "query_id"), keys).select("vec_id", "query_id")
+    wanted = members.join(asked.withColumnRenamed("vec_id", "query_id"), "group").count()
+    assert pairs.count() == pairs.distinct().count() == wanted

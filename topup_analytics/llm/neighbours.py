@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topup_analytics.llm.storage import read_table, written
@@ -26,8 +26,8 @@ CALIBRATION_QUERIES = 200
 
 BRANCHES = 8
 LEAF_VECTORS = 256  # of all vectors; with more than TREE_SAMPLE / 4 leaves' worth, leaves grow instead
-BRANCH_GROUPS = 32  # neighbouring leaves are searched together, in at most so many groups
-BLOCK = 8192  # vectors of one group that are searched together
+BRANCH_GROUPS = 32  # neighbouring leaves are searched together, in so many groups or more
+BLOCK = 8192  # about so many vectors and so many queries of one group are searched together
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -150,6 +150,35 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return whole.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def group_count(vectors: int, leaves: int, block: int = BLOCK) -> int:
+    """Groups of leaves, enough for a group to hold about one block."""
+    return min(leaves, max(BRANCH_GROUPS, -(-vectors // block)))
+
+
+def in_blocks(members: DataFrame, asked: DataFrame, groups: int, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
+    """``members`` and ``asked``, both with ``vec_id`` and ``group``, dealt into blocks of about ``block`` rows.
+
+    Every member meets every query of its group in exactly one pair of ``block`` and ``part``.
+    """
+
+    def blocks(rows: DataFrame) -> Column:
+        sizes = {row.group: row["count"] for row in rows.groupBy("group").count().collect()}
+        by_group = F.array(*[F.lit(max(1, -(-sizes.get(g, 0) // block))) for g in range(groups)])
+        return F.element_at(by_group, F.col("group") + 1)
+
+    def dealt(count: Column) -> Column:
+        return F.pmod(F.xxhash64("vec_id", F.lit(13)), count).cast("int")
+
+    def each(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    block_count, part_count = blocks(members), blocks(asked)
+    return (
+        members.withColumn("block", dealt(block_count)).withColumn("part", each(part_count)),
+        asked.withColumn("part", dealt(part_count)).withColumn("block", each(block_count)),
+    )
+
+
 def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, recall: float = 0.97) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``count`` nearest found for each row where ``is_query`` holds.
 
@@ -177,9 +206,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, recall: fl
     for leaf, n in placed.groupBy("leaf").count().collect():
         filled[leaf] = n
     # Leaves are numbered along the tree, so a group holds neighbouring ones.
-    groups = min(BRANCH_GROUPS, tree.leaves)
+    groups = group_count(total, tree.leaves)
     group_of = np.arange(tree.leaves) * groups // tree.leaves
-    blocks = -(-np.bincount(group_of, filled, groups).astype(np.int64) // BLOCK)
 
     queries = placed.filter(is_query)
     share = CALIBRATION_QUERIES / max(1, queries.count())
@@ -193,7 +221,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, recall: fl
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, group, block, leaves = [], [], [], []
+            row, group, leaves = [], [], []
             for i, query in enumerate(_matrix(batch.column(1)) if batch.num_rows else ()):
                 seen, visited = 0, {}
                 for k, leaf in enumerate(tree.visits(query)):
@@ -202,14 +230,12 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, recall: fl
                     seen += filled[leaf]
                     visited.setdefault(group_of[leaf], []).append(leaf)
                 for g, own in visited.items():
-                    for b in range(blocks[g]):
-                        row.append(i)
-                        group.append(g)
-                        block.append(b)
-                        leaves.append(own)
+                    row.append(i)
+                    group.append(g)
+                    leaves.append(own)
             taken = batch.take(pa.array(row, pa.int64()))
-            columns = [*taken.columns, pa.array(group, pa.int32()), pa.array(block, pa.int32()), pa.array(leaves, pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays(columns, ["vec_id", "embedding", "group", "block", "leaves"])
+            columns = [*taken.columns, pa.array(group, pa.int32()), pa.array(leaves, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, ["vec_id", "embedding", "group", "leaves"])
 
     def search(members: pa.Table, asked: pa.Table) -> pa.Table:
         """The nearest of the group's vectors to each query, among the leaves that the query visits."""
@@ -225,13 +251,11 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int = 20, recall: fl
                     found.append(_nearest(ids[here], vectors[here], query_ids[by], queries[by], count))
         return _best_of(pa.concat_tables(found), count)
 
-    routed = queries.select("vec_id", "embedding").mapInArrow(
-        route, "vec_id long, embedding array<float>, group int, block int, leaves array<int>"
-    )
-    by_group = F.array(*[F.lit(int(n)) for n in blocks])
+    routed = queries.select("vec_id", "embedding").mapInArrow(route, "vec_id long, embedding array<float>, group int, leaves array<int>")
     members = placed.withColumn("group", F.floor(F.col("leaf") * F.lit(groups) / F.lit(tree.leaves)).cast("int"))
-    members = members.withColumn("block", F.pmod(by_hash, F.element_at(by_group, F.col("group") + 1)).cast("int"))
-    found = members.groupBy("group", "block").cogroup(routed.groupBy("group", "block")).applyInArrow(search, _FOUND)
+    members, asked = in_blocks(members, written(routed, "routed-queries"), groups)
+    keys = ["group", "block", "part"]
+    found = members.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(search, _FOUND)
     return _top(found, count).select("query_id", "rank", "vec_id", "score")
 
 
