@@ -132,6 +132,10 @@ BAD_CASES = [
     (None, "malformed_json"),
     ('{"serviceName":"reChargeNotifyReq"} trailing', "malformed_json"),
     (GOOD + GOOD, "malformed_json"),
+    (GOOD + "," + GOOD, "malformed_json"),
+    (GOOD + ',"x":{"b":1}', "malformed_json"),
+    (GOOD + ',"line":{"b":1}', "malformed_json"),
+    (GOOD + "],[{}", "malformed_json"),
     (GOOD + " junk }", "malformed_json"),
     (GOOD + "] }", "malformed_json"),
     ('{"serviceName":"reChargeNotifyReq","chargefee":NaN}', "malformed_json"),

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
 from topup_analytics.operators import positions
 from topup_analytics.plans import backfill
 from topup_analytics.sinks.keyvalue import TableHashStore, daily_hash_entries
 from topup_analytics.sinks.positions import TablePositionStore
-from topup_analytics.sinks.relational import ParquetBatchTable
-from topup_analytics.sinks.topic import LandedTopic
+from topup_analytics.sinks.relational import JdbcBatchTable, ParquetBatchTable, publish_staged
+from topup_analytics.sinks.topic import land_lines
 from topup_analytics.sources import tables
 from topup_analytics.sources.dictionary import load_dimension
 from topup_analytics.streaming.source import LogSource
@@ -78,27 +78,67 @@ def test_stored_positions_split_at_last_hyphen(spark):
     # Invented store rows: hyphenated topics, a retired topic and malformed entries.
     store = spark.createDataFrame(
         [("g", "topup-log-12", "40"), ("g", "topup-log-v1-0", "7"), ("g", "nohyphen", "1"), ("g", "t-x", "2"),
-         ("g", "t-3", "abc")],
+         ("g", "t-3", "abc"), ("g", "t-4\n", "1"), ("g", "two\nlines-5", "6")],
         "group_id string, field string, next_offset string",
     )
     got = sorted(tuple(r) for r in positions.stored_positions(store).collect())
-    assert got == [("g", "topup-log", 12, 40), ("g", "topup-log-v1", 0, 7)]
-
-
-def test_landed_topic_round_trip(spark, data_root, tmp_path):
-    lines = tables.archived_lines(spark, os.path.join(data_root, "sf0.001"))
-    topic = LandedTopic(spark, str(tmp_path / "topic"), partitions=4)
-    run = topic.publish(lines, "topup-log")
-    back = topic.read_run(run)
-    assert back.select("value").exceptAll(lines.select(F.col("line").alias("value"))).count() == 0
-    assert lines.select("line").exceptAll(back.select("value")).count() == 0
-    second = topic.publish(lines.limit(5), "topup-log")
-    offsets = topic.read_run(second).join(back.select("partition", "offset"), ["partition", "offset"])
-    assert offsets.count() == 0
-    from topup_analytics.plans import streams
-
-    streamed = streams.raw_records(spark, LogSource(landed_path=str(tmp_path / "topic")), str(tmp_path / "s"))
-    assert streamed.count() == lines.count() + 5
+    assert got == [("g", "topup-log", 12, 40), ("g", "topup-log-v1", 0, 7), ("g", "two\nlines", 5, 6)]
+
+
+def test_published_lines_read_back_and_later_runs_continue(spark, data_root, tmp_path):
+    lines = tables.archived_lines(spark, os.path.join(data_root, "sf0.001")).repartition(3)
+    folder = str(tmp_path / "topic")
+    first = land_lines(lines, folder, "topup-log")
+    second = land_lines(lines.limit(5), folder, "topup-log")
+    assert first.select("value").exceptAll(lines.select("line")).count() == 0
+    assert (first.count(), second.count()) == (lines.count(), 5)
+    landed = spark.read.parquet(folder)
+    assert landed.select("topic", "partition", "offset").distinct().count() == landed.count()
+    assert landed.select("partition").distinct().count() == 3
+    assert LogSource(landed_path=folder).read(spark).isStreaming
+
+
+class _Connection:
+    """Stands in for a database connection and notes what is asked of it; made up for the tests."""
+
+    def __init__(self, fail_at: str | None = None):
+        self.log, self._fail_at = [], fail_at
+
+    def getIdentifierQuoteString(self):
+        return "`"
+
+    def getMetaData(self):
+        return self
+
+    def prepareStatement(self, statement):
+        self.log.append(statement)
+        if self._fail_at and self._fail_at in statement:
+            raise OSError("made up: connection lost")
+        return self
+
+    def executeUpdate(self):
+        return 1
+
+    def __getattr__(self, name):
+        return lambda *args: name == "close" or self.log.append(name)
+
+
+def test_staged_rows_replace_a_batch_in_one_transaction(spark):
+    empty = spark.createDataFrame([], "rank int, province string")
+    first, second = (JdbcBatchTable(spark, "jdbc:none", name, empty) for name in ("provinceTopN", "protime"))
+    first.connect = lambda: connection
+    connection = _Connection()
+    publish_staged([first, second], 7)
+    moved = [s for s in connection.log if " " in s]
+    assert connection.log == ["setAutoCommit", *moved, "commit"]
+    assert moved[:2] == [
+        "DELETE FROM provinceTopN WHERE `batch_id` = 7",
+        "INSERT INTO provinceTopN (`batch_id`, `rank`, `province`) SELECT `batch_id`, `rank`, `province` FROM provinceTopN_staging",
+    ]
+    connection = _Connection(fail_at="INSERT INTO protime")
+    with pytest.raises(OSError):
+        publish_staged([first, second], 7)
+    assert connection.log[-1] == "rollback" and "commit" not in connection.log
 
 
 def test_backfill_rerun_replaces_outputs(spark, data_root, tmp_path):

@@ -18,24 +18,17 @@ LOG_FIELDS = (
     ("province_code", "provinceCode"),
 )
 
-_CORRUPT = "_corrupt_record"
-
-# A line is parsed as a member of an object that ends in a mark: only a single whole document lets the
-# parser reach the mark.
-_LINE, _MARK = "line", "end of log line"
+# A line is parsed as the first element of an array that ends in a mark: only a single whole document
+# leaves the mark in second place.
+_MARK = "end of log line"
 
 # Every member is read as text: a JSON string gives its decoded text, a JSON number its digits.
-_JSON_SCHEMA = T.StructType(
-    [
-        T.StructField(_LINE, T.StructType([T.StructField(member, T.StringType()) for _, member in LOG_FIELDS])),
-        T.StructField(_MARK, T.IntegerType()),
-        T.StructField(_CORRUPT, T.StringType()),
-    ]
+_JSON_SCHEMA = T.ArrayType(
+    T.StructType([*[T.StructField(member, T.StringType()) for _, member in LOG_FIELDS], T.StructField(_MARK, T.IntegerType())])
 )
 
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     # Strict JSON: single-quoted strings are not JSON.
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -46,17 +39,16 @@ _JSON_SPACE = "[\\t\\n\\r ]*"
 
 
 def _document(value: Column) -> tuple[Column, Column]:
-    """The parsed JSON document and whether the text is shaped like one object."""
+    """The parsed array of the JSON document and the mark, and whether the text is shaped like one object."""
     text = F.regexp_replace(value, "^\ufeff", "")
-    whole = F.concat(F.lit(f'{{"{_LINE}":'), text, F.lit(f',"{_MARK}":1}}'))
-    doc = F.from_json(whole, _JSON_SCHEMA, _JSON_OPTIONS)
+    doc = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":1}}]')), _JSON_SCHEMA, _JSON_OPTIONS)
     shape = text.rlike("^" + _JSON_SPACE + "\\{") & text.rlike("\\}" + _JSON_SPACE + "\\z")
     return doc, shape
 
 
 def _fields(doc: Column, shape: Column) -> Column:
-    parsed = F.coalesce(doc[_LINE].isNotNull() & doc[_CORRUPT].isNull() & (doc[_MARK] == 1) & shape, F.lit(False))
-    fields = [F.when(parsed, doc[_LINE][member]).alias(name) for name, member in LOG_FIELDS]
+    parsed = F.coalesce((F.size(doc) == 2) & (F.get(doc, F.lit(1))[_MARK] == 1) & shape, F.lit(False))
+    fields = [F.when(parsed, F.get(doc, F.lit(0))[member]).alias(name) for name, member in LOG_FIELDS]
     return F.struct(parsed.alias("parsed"), *fields)
 
 

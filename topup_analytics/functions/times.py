@@ -35,3 +35,14 @@ def utc_day_number(ts: Column) -> Column:
 def day_key_number(day_key: Column) -> Column:
     """Days since 1970-01-01 of a yyyyMMdd text."""
     return F.floor(epoch_millis(F.concat(day_key, F.lit("000000000"))) / F.lit(86_400_000)).cast("long")
+
+
+def hour_key_number(hour_key: Column) -> Column:
+    """Hours since 1970-01-01 UTC of a yyyyMMddHH text."""
+    return F.floor(epoch_millis(F.concat(hour_key, F.lit("0000000"))) / F.lit(3_600_000)).cast("long")
+
+
+def hour_key_of(hour_number: Column) -> Column:
+    """The yyyyMMddHH text of a number of hours since 1970-01-01 UTC."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(hour_number / F.lit(24)).cast("int"))
+    return F.concat(F.date_format(day, "yyyyMMdd"), F.lpad(F.pmod(hour_number, F.lit(24)).cast("string"), 2, "0"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 DEFAULT_GROUP = "topup-stats"
 DEFAULT_TOPIC = "topup-log"
 
-_FIELD = "^(.*)-([0-9]+)$"
+_FIELD = "(?s)^(.*)-([0-9]+)\\z"
 
 
 def stored_positions(store: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ of provinces (per day for the daily rankings), never the facts themselves.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topup_analytics.functions.times import day_key_number
+from topup_analytics.functions.times import day_key_number, hour_key_number, hour_key_of
 
 
 def _orders() -> Column:
@@ -135,7 +137,7 @@ def failure_ranking_all_days(facts: DataFrame) -> DataFrame:
     per_day = (
         facts.groupBy("day_key", "province")
         .agg(_orders(), (F.count(F.lit(1)) - F.sum("is_success")).cast("long").alias("failures"))
-        .withColumn("failure_rate", F.round(F.col("failures") * 100 / F.col("orders"), 2))
+        .withColumn("failure_rate", percent(F.col("failures"), F.col("orders"), 2))
     )
     order = Window.partitionBy("day_key").orderBy(F.desc("failures"), F.asc("province"))
     return per_day.select(
@@ -164,3 +166,46 @@ def day_updates(facts: DataFrame) -> DataFrame:
     return per_day.select(
         "day_key", "orders", (F.max(day_number).over(Window.partitionBy()) - day_number).alias("days_behind")
     )
+
+
+# Clock hours before an hour that its failures are compared with.
+ALERT_BASE_HOURS = 24
+
+
+def failure_alerts(facts: DataFrame, min_failures: int = 5, factor: float = 2) -> DataFrame:
+    """Per hour and province, orders and failures beside those of the 24 hours before, and whether they are alarming.
+
+    ``alert`` is true for at least ``min_failures`` failures at a rate of at least
+    ``factor`` times that of the 24 hours before, which must have orders. Every order
+    counts in its own hour and in the base of the 24 hours after it, so one sum per key
+    holds everything. As a stream, a late order therefore corrects all hours it touches,
+    whatever came before. Rates are compared as products of whole numbers.
+    """
+    hour, failed = hour_key_number(F.col("hour_key")), F.lit(1) - F.col("is_success")
+    after = F.explode(F.sequence(F.lit(0), F.lit(ALERT_BASE_HOURS))).alias("after")
+    spread = facts.select("province", hour.alias("hour"), failed.alias("failed"), after)
+    own = F.col("after") == 0
+
+    def total(value: Column, where: Column, name: str) -> Column:
+        return F.sum(F.when(where, value).otherwise(0)).cast("long").alias(name)
+
+    sums = spread.groupBy((F.col("hour") + F.col("after")).alias("hour"), "province").agg(
+        total(F.lit(1), own, "orders"),
+        total(F.col("failed"), own, "failures"),
+        total(F.lit(1), ~own, "base_orders"),
+        total(F.col("failed"), ~own, "base_failures"),
+    )
+    times = Fraction(str(factor))
+
+    def product(*values: Column) -> Column:
+        result = F.lit(1).cast("decimal(38,0)")
+        for value in values:
+            result = (result * value.cast("decimal(38,0)")).cast("decimal(38,0)")
+        return result
+
+    rate = product(F.col("failures"), F.col("base_orders"), F.lit(times.denominator))
+    usual = product(F.col("base_failures"), F.col("orders"), F.lit(times.numerator))
+    alert = (F.col("failures") >= min_failures) & (F.col("base_orders") > 0) & (rate >= usual)
+    return sums.where("orders > 0").select(
+        hour_key_of(F.col("hour")).alias("hour_key"), "province", "orders", "failures", "base_orders", "base_failures", alert.alias("alert")
+    )

@@ -102,7 +102,7 @@ _RANKING = (f"SELECT CAST(row_number() OVER (ORDER BY orders DESC, province) AS
             f"orders, successes, success_rate FROM ({_RATES})")
 _FAILURES_BY_DAY = (
     "SELECT day_key, CAST(row_number() OVER (PARTITION BY day_key ORDER BY failures DESC, province) AS INTEGER) "
-    "AS rank, province, orders, failures, round(failures * 100 / orders, 2) AS failure_rate FROM ("
+    "AS rank, province, orders, failures, round(failures / orders * 100, 2) AS failure_rate FROM ("
     "SELECT day_key, province, count(*) AS orders, CAST(count(*) - sum(is_success) AS BIGINT) AS failures "
     "FROM facts GROUP BY day_key, province)"
 )
@@ -230,11 +230,24 @@ SINK_FAILURES_SQL = f"SELECT CAST(0 AS BIGINT) AS batch_id, * FROM ({HOURLY_PROV
 SINK_SUCCESS_RATE_SQL = f"SELECT CAST(0 AS BIGINT) AS batch_id, * FROM ({PROVINCE_RANKING_SQL})"
 SINK_HOURLY_SQL = f"SELECT CAST(0 AS BIGINT) AS batch_id, * FROM ({HOURLY_VOLUME_SQL})"
 SINK_FAILURE_RANKING_SQL = f"SELECT CAST(0 AS BIGINT) AS batch_id, * FROM ({FAILURE_RANKING_20260312_SQL})"
-RESUMED_DAILY_KPIS_SQL = (
+_RESUMED_SOURCE = (
     "WITH source AS (SELECT l.topic, l.\"partition\", l.\"offset\", l.arrival_ts, l.value, l.value AS text "
     f"FROM topup_log l JOIN ({RESUME_START_POSITIONS_SQL}) s "
     "ON l.topic = s.topic AND l.\"partition\" = s.\"partition\" WHERE l.\"offset\" >= s.start_offset),"
-    f"{_CLASSIFY}\n{_DAILY}"
+)
+RESUMED_DAILY_KPIS_SQL = f"{_RESUMED_SOURCE}{_CLASSIFY}\n{_DAILY}"
+RESUMED_HOURLY_FAILURES_SQL = (
+    f"{_RESUMED_SOURCE}{_CLASSIFY}\nSELECT hour_key, province, CAST(count(*) - sum(is_success) AS BIGINT) AS failures "
+    "FROM facts GROUP BY hour_key, province"
+)
+FAILURE_ALERTS_SQL = _log(
+    "SELECT hour_key, province, orders, failures, base_orders, base_failures, "
+    "failures >= 5 AND base_orders > 0 AND failures * base_orders >= 2 * base_failures * orders AS alert FROM ("
+    "SELECT hour_key, province, orders, failures, CAST(coalesce(sum(orders) OVER before, 0) AS BIGINT) AS base_orders, "
+    "CAST(coalesce(sum(failures) OVER before, 0) AS BIGINT) AS base_failures FROM ("
+    "SELECT hour_key, province, strptime(hour_key, '%Y%m%d%H') AS hour, count(*) AS orders, "
+    "CAST(count(*) - sum(is_success) AS BIGINT) AS failures FROM facts GROUP BY hour_key, province) "
+    "WINDOW before AS (PARTITION BY province ORDER BY hour RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING))"
 )
 REJECT_REASONS_BY_PARTITION_SQL = _log(
     'SELECT topic, "partition", outcome AS reason, count(*) AS records, min("offset") AS first_offset, '

@@ -17,16 +17,16 @@ from topup_analytics.sources.dictionary import BROADCAST_ROW_LIMIT
 from topup_analytics.streaming.source import LogSource, starting_offsets_json
 
 
-def records_from_positions(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Records at or after their partition's start offset.
+def records_from_positions(records: DataFrame, starts: DataFrame, others: bool = False) -> DataFrame:
+    """Records at or after their partition's start offset; with ``others``, also all of partitions without one.
 
     The start positions are one row per topic partition; they are broadcast when
     their checked count is within the limit and joined with a salted shuffle
     otherwise, so one busy partition does not become one task.
     """
     starts = starts.select("topic", "partition", "start_offset")
-    joined = join_checked(records, starts, ["topic", "partition"], "inner", starts.count(), BROADCAST_ROW_LIMIT)
-    return joined.where(F.col("offset") >= F.col("start_offset"))
+    joined = join_checked(records, starts, ["topic", "partition"], "left" if others else "inner", starts.count(), BROADCAST_ROW_LIMIT)
+    return joined.where(F.coalesce(F.col("offset") >= F.col("start_offset"), F.lit(others))).drop("start_offset")
 
 
 def resume_from_store(

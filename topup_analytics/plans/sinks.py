@@ -17,7 +17,7 @@ from topup_analytics.plans.batch import DEFAULT_RANKING_DAY, daily_kpis_job, log
 from topup_analytics.runtime import new_run_dir
 from topup_analytics.sinks import relational
 from topup_analytics.sinks.keyvalue import TableHashStore, publish_daily_totals
-from topup_analytics.sinks.topic import LandedTopic
+from topup_analytics.sinks.topic import land_lines
 from topup_analytics.sources import tables
 
 # The topic archived lines are published to when none is given.
@@ -32,10 +32,11 @@ JDBC_TEXT_TYPES = {
 }
 
 
-def batch_table(spark: SparkSession, name: str, jdbc_url: str | None = None, jdbc_properties=None):
+def batch_table(name: str, empty: DataFrame, folder: str, jdbc_url: str | None = None, jdbc_properties=None) -> relational.BatchTable:
+    """The report table ``name`` with the columns of ``empty``: in the database, or in ``folder`` without one."""
     if jdbc_url:
-        return relational.JdbcBatchTable(spark, jdbc_url, name, jdbc_properties, JDBC_TEXT_TYPES.get(name))
-    return relational.ParquetBatchTable(spark, new_run_dir(spark, "tables"), name)
+        return relational.JdbcBatchTable(empty.sparkSession, jdbc_url, name, empty, jdbc_properties, JDBC_TEXT_TYPES.get(name))
+    return relational.ParquetBatchTable(empty.sparkSession, folder, name, empty)
 
 
 def _write_and_read(
@@ -47,8 +48,9 @@ def _write_and_read(
     jdbc_url: str | None,
     jdbc_properties,
 ) -> DataFrame:
-    table = batch_table(spark, name, jdbc_url, jdbc_properties)
-    table.replace_batch(report(log_facts(spark, data_dir)), batch_id)
+    rows = report(log_facts(spark, data_dir))
+    table = batch_table(name, spark.createDataFrame([], rows.schema), new_run_dir(spark, "tables"), jdbc_url, jdbc_properties)
+    table.replace_batch(rows, batch_id)
     return table.read()
 
 
@@ -88,6 +90,4 @@ def sink_failure_ranking_job(
 
 def publish_lines_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Publish every archived line to a landed topic and return the records this run added."""
-    landed = LandedTopic(spark, new_run_dir(spark, "topic"))
-    run = landed.publish(tables.archived_lines(spark, data_dir), topic)
-    return landed.read_run(run).select("topic", "value")
+    return land_lines(tables.archived_lines(spark, data_dir), new_run_dir(spark, "topic"), topic).select("topic", "value")

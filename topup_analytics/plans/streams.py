@@ -21,7 +21,7 @@ from topup_analytics.sinks.relational import ParquetBatchTable
 from topup_analytics.sources.dictionary import ProvinceDimension
 from topup_analytics.sources.files import stream_log_files
 from topup_analytics.streaming import runner
-from topup_analytics.streaming.per_batch import BATCH_REPORT_PARTITIONS, BATCH_REPORTS, BatchReportHandler, batch_progress
+from topup_analytics.streaming.per_batch import BATCH_REPORT_PARTITIONS, BATCH_REPORTS, BatchReportHandler, batch_intake, batch_progress
 from topup_analytics.streaming.running import RUNNING_REPORTS, STATE_PARTITIONS, running_writer
 from topup_analytics.streaming.source import STREAM_COLUMNS, LogSource
 
@@ -110,7 +110,7 @@ def batch_report_summary(reports_by_name: dict[str, DataFrame]) -> DataFrame:
 
 def ingest_progress(spark: SparkSession, source: LogSource, out_dir: str, trigger_interval: str | None = None):
     """Run the stream recording each batch's next offsets; returns the current positions."""
-    progress = ParquetBatchTable(spark, out_dir, "progress")
+    progress = ParquetBatchTable(spark, out_dir, "progress", batch_progress(_empty_like(spark, source.read(spark))))
     writer = source.read(spark).writeStream.foreachBatch(BatchReportHandler(None, {}, progress=progress))
     runner.run(writer, _checkpoint(out_dir, "progress"), trigger_interval, spark, BATCH_REPORT_PARTITIONS)
     return current_positions(progress.read())
@@ -125,7 +125,7 @@ def throttled_intake(
     spark: SparkSession, source: LogSource, out_dir: str, trigger_interval: str | None = DEFAULT_TRIGGER_INTERVAL
 ) -> DataFrame:
     """Run the capped stream, recording the records each batch took per topic partition."""
-    intake = ParquetBatchTable(spark, out_dir, "intake")
+    intake = ParquetBatchTable(spark, out_dir, "intake", batch_intake(_empty_like(spark, source.read(spark))))
     writer = source.read(spark).writeStream.foreachBatch(BatchReportHandler(None, {}, intake=intake))
     runner.run(writer, _checkpoint(out_dir, "intake"), trigger_interval, spark, BATCH_REPORT_PARTITIONS)
     return intake.read().select("batch_id", "topic", "partition", "records")
@@ -212,7 +212,8 @@ def file_daily_totals(
     lines = stream_log_files(spark, folder, max_files_per_trigger=max_files_per_trigger)
     kept = fact_ops.with_time_keys(fact_ops.with_latency(fact_ops.with_outcomes(
         kept_records(classify_records(lines, value_col="line")))))
-    table = ParquetBatchTable(spark, out_dir, "file_daily_totals")
+    nothing = kept.sparkSession.createDataFrame([], kept.schema)
+    table = ParquetBatchTable(spark, out_dir, "file_daily_totals", reports.daily_kpis(nothing))
     runner.run(running_writer(kept, reports.daily_kpis, table), _checkpoint(out_dir, "file_daily_totals"),
                trigger_interval, spark, STATE_PARTITIONS["daily_totals"])
     return runner.latest_per_key(table.read(), ["day_key"])
@@ -266,6 +267,7 @@ def topup_stream_job(
     outputs.ranking.empty = BATCH_REPORTS["province_ranking"](empty_facts)
     outputs.hourly.empty = BATCH_REPORTS["hourly_volume"](empty_facts)
     outputs.rejects.empty = rejected_records(nothing).select(*RECORD_KEY, "value", "reason")
+    outputs.progress.empty = batch_progress(nothing)
 
     def publish(emitted: DataFrame, batch_id: int) -> None:
         publish_daily_totals(emitted, kv)
@@ -292,7 +294,8 @@ def topup_stream_job(
     )
     try:
         if keep_running and trigger_interval:
-            spark.streams.awaitAnyTermination()
+            while daily.isActive and per_batch.isActive:
+                daily.awaitTermination(1)
         runner.finish(daily, trigger_interval)
         runner.finish(per_batch, trigger_interval)
     finally:

@@ -2,9 +2,9 @@
 
 Two backends share one interface, ``replace_batch(df, batch_id)`` and ``read()``:
 
-* :class:`JdbcBatchTable` writes to a relational database through Spark's JDBC
-  writer: it deletes the batch's rows with one statement on the driver, then
-  appends the batch with ``batchsize`` rows per round trip from every task.
+* :class:`JdbcBatchTable` writes to a relational database. Tasks fill a staging table
+  through Spark's JDBC writer; one transaction then deletes the batch's old rows and
+  takes over the new ones. Readers see either, and a failure at any point leaves the old.
 * :class:`ParquetBatchTable` keeps the table as Parquet on shared storage,
   a folder per write; a rewrite appends a newer version of its batch that readers
   prefer (see :mod:`topup_analytics.sinks.versioned`).
@@ -16,6 +16,9 @@ paid orders) and ``failTopN`` (daily failure ranking).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Protocol
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,14 @@ def with_batch_id(df: DataFrame, batch_id: int) -> DataFrame:
     return df.select(F.lit(batch_id).cast("long").alias("batch_id"), *df.columns)
 
 
+class BatchTable(Protocol):
+    """A table in which a batch that is written again replaces its rows."""
+
+    def replace_batch(self, df: DataFrame, batch_id: int) -> None: ...
+
+    def read(self) -> DataFrame: ...
+
+
 class ParquetBatchTable:
     """A per-batch table stored as Parquet under ``root/name``.
 
@@ -63,7 +74,8 @@ class ParquetBatchTable:
 class JdbcBatchTable:
     """A per-batch table in a relational database reached through JDBC.
 
-    ``string_types`` sets the column types Spark uses when it creates the table
+    ``empty`` has the report's columns; the table is made from it if it is missing.
+    ``string_types`` sets the column types for that
     (for example ``"hour_key VARCHAR(10), province VARCHAR(64)"``).
     """
 
@@ -72,6 +84,7 @@ class JdbcBatchTable:
         spark: SparkSession,
         url: str,
         name: str,
+        empty: DataFrame,
         properties: dict[str, str] | None = None,
         string_types: str | None = None,
         batch_size: int = 1000,
@@ -79,33 +92,60 @@ class JdbcBatchTable:
         self.spark = spark
         self.url = url
         self.name = name
+        self.staging = f"{name}_staging"
+        self.empty = empty
         self.properties = dict(properties or {})
         self.string_types = string_types
         self.batch_size = batch_size
 
-    def _delete_batch(self, batch_id: int) -> None:
+    def connect(self):
+        """A JDBC connection of the driver."""
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()
         for key, value in self.properties.items():
             props.setProperty(key, value)
-        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
-        try:
-            # Databases may store the name as given, in capitals or in small letters.
-            names = (self.name, self.name.upper(), self.name.lower())
-            if any(conn.getMetaData().getTables(None, None, name, None).next() for name in names):
-                stmt = conn.prepareStatement(f"DELETE FROM {self.name} WHERE batch_id = ?")
-                stmt.setLong(1, batch_id)
-                stmt.executeUpdate()
-                stmt.close()
-        finally:
-            conn.close()
+        return jvm.java.sql.DriverManager.getConnection(self.url, props)
 
-    def replace_batch(self, df: DataFrame, batch_id: int) -> None:
-        self._delete_batch(batch_id)
-        writer = with_batch_id(df, batch_id).write.mode("append").option("batchsize", self.batch_size)
+    def _write(self, df: DataFrame, name: str, mode: str) -> None:
+        # A staging table is emptied rather than made anew, so that it keeps its column types.
+        writer = df.write.mode(mode).option("batchsize", self.batch_size).option("truncate", "true")
         if self.string_types:
             writer = writer.option("createTableColumnTypes", self.string_types)
-        writer.jdbc(self.url, self.name, properties=self.properties)
+        writer.jdbc(self.url, name, properties=self.properties)
+
+    def stage(self, df: DataFrame, batch_id: int) -> None:
+        """Fill the staging table; the table itself does not change, but exists afterwards."""
+        self._write(with_batch_id(self.empty, batch_id).limit(0), self.name, "append")
+        self._write(with_batch_id(df, batch_id), self.staging, "overwrite")
+
+    def replace_batch(self, df: DataFrame, batch_id: int) -> None:
+        self.stage(df, batch_id)
+        publish_staged([self], batch_id)
 
     def read(self) -> DataFrame:
+        self._write(with_batch_id(self.empty, -1).limit(0), self.name, "append")
         return self.spark.read.jdbc(self.url, self.name, properties=self.properties)
+
+
+def publish_staged(tables: Sequence[JdbcBatchTable], batch_id: int) -> None:
+    """Replace a batch's rows in all ``tables`` of one database by the staged ones, in one transaction."""
+    connection = tables[0].connect()
+    try:
+        connection.setAutoCommit(False)
+        try:
+            quote = connection.getMetaData().getIdentifierQuoteString().strip()
+            for table in tables:
+                columns = ", ".join(f"{quote}{c}{quote}" for c in ["batch_id", *table.empty.columns])
+                for statement in (
+                    f"DELETE FROM {table.name} WHERE {quote}batch_id{quote} = {int(batch_id)}",
+                    f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {table.staging}",
+                ):
+                    prepared = connection.prepareStatement(statement)
+                    prepared.executeUpdate()
+                    prepared.close()
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+    finally:
+        connection.close()

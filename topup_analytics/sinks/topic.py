@@ -1,7 +1,7 @@
 """Publishing log lines, unchanged and without a key, as records of a topic.
 
 :func:`publish_to_kafka` writes through Spark's Kafka sink (at-least-once: a
-retried task may repeat records). :class:`LandedTopic` appends the records to a
+retried task may repeat records). :func:`land_lines` appends the records to a
 folder of Parquet files with the topic record columns, for archives and for
 streams read with :class:`~topup_analytics.streaming.source.LogSource`.
 """
@@ -11,11 +11,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topup_analytics.schemas import TOPIC_RECORD
-from topup_analytics.sources.dictionary import BROADCAST_ROW_LIMIT
 
 RUN_COL = "publish_run"
 
@@ -31,52 +30,27 @@ def publish_to_kafka(lines: DataFrame, topic: str, kafka_options: dict[str, str]
     )
 
 
-class LandedTopic:
-    """A topic kept as Parquet files in ``path``: records are only ever appended.
+def land_lines(lines: DataFrame, path: str, topic: str, line_col: str = "line") -> DataFrame:
+    """Append every line as one record of ``topic`` to the folder ``path``; returns the records added, read back.
 
-    Each publish spreads its records round-robin over ``partitions`` partitions;
-    within a partition, offsets continue after the largest offset already
-    landed, in the order a task writes them. One publisher writes to a folder at
-    a time.
+    Tasks keep the lines they have. A record's partition is its task and its offset the
+    row number there, counted on from the largest offset landed so far. One run writes to a
+    folder at a time.
     """
-
-    def __init__(self, spark: SparkSession, path: str, partitions: int = 8):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.partitions = partitions
-
-    def _end_offsets(self) -> DataFrame:
-        try:
-            landed = self.spark.read.schema(TOPIC_RECORD).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], "topic string, partition int, end_offset long")
-        return landed.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-
-    def publish(self, lines: DataFrame, topic: str, line_col: str = "line") -> str:
-        """Append every line as one record of ``topic``; returns the id of this publish run."""
-        run = uuid.uuid4().hex
-        task = F.spark_partition_id()
-        spread = lines.select(F.col(line_col).alias("value")).repartition(self.partitions)
-        numbered = spread.select(
-            "value",
-            task.alias("partition"),
-            (F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)).alias("_seq"),
-        )
-        ends = self._end_offsets().where(F.col("topic") == F.lit(topic)).drop("topic")
-        # One row per partition already landed: broadcast within the checked bound.
-        if ends.count() <= BROADCAST_ROW_LIMIT:
-            ends = F.broadcast(ends)
-        records = numbered.join(ends, on="partition", how="left").select(
-            F.lit(topic).alias("topic"),
-            F.col("partition").cast("int").alias("partition"),
-            (F.coalesce(F.col("end_offset"), F.lit(0)) + F.col("_seq")).alias("offset"),
-            F.current_timestamp().alias("arrival_ts"),
-            "value",
-            F.lit(run).alias(RUN_COL),
-        )
-        records.write.mode("append").parquet(self.path)
-        return run
-
-    def read_run(self, run: str) -> DataFrame:
-        """The records one publish run added."""
-        return self.spark.read.parquet(self.path).where(F.col(RUN_COL) == F.lit(run))
+    spark, run = lines.sparkSession, uuid.uuid4().hex
+    try:
+        last = spark.read.schema(TOPIC_RECORD).parquet(path).agg(F.max("offset")).first()[0]
+    except AnalysisException:
+        last = None
+    task = F.spark_partition_id()
+    row_number = F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)
+    records = lines.select(
+        F.lit(topic).alias("topic"),
+        task.alias("partition"),
+        (row_number + (0 if last is None else last + 1)).alias("offset"),
+        F.current_timestamp().alias("arrival_ts"),
+        F.col(line_col).alias("value"),
+        F.lit(run).alias(RUN_COL),
+    )
+    records.write.mode("append").parquet(path)
+    return spark.read.schema(records.schema).parquet(path).where(F.col(RUN_COL) == F.lit(run))

@@ -1,8 +1,8 @@
 """Reports computed per micro-batch from one shared set of batch facts.
 
-A ``foreachBatch`` handler classifies the batch's records once, caches the
-batch's facts, and writes every requested report tagged with ``batch_id`` to a
-table where a replayed batch replaces its own rows. Reports cover that batch
+A ``foreachBatch`` handler classifies the batch's records once, caches the few
+columns that its outputs need, and writes every requested report tagged with
+``batch_id`` to a table where a replayed batch replaces its own rows. Reports cover that batch
 only, so a key recurs across batches; the additive measures of one key summed
 over batches equal the report over the whole log. Rankings and rates come from
 each batch's own counts.
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from topup_analytics.operators import facts as fact_ops
 from topup_analytics.operators import reports
-from topup_analytics.operators.classify import classify_records, kept_records, rejected_records
-from topup_analytics.schemas import RECORD_KEY
+from topup_analytics.operators.classify import REJECT_REASONS, classify_records, kept_records, rejected_records
+from topup_analytics.schemas import FACT_COLUMNS, RECORD_KEY
 from topup_analytics.sinks.relational import ParquetBatchTable
 from topup_analytics.sources.dictionary import ProvinceDimension
 
@@ -80,33 +80,33 @@ class BatchReportHandler:
         self.progress = progress
         self.intake = intake
 
+    def _needed(self, records: DataFrame) -> DataFrame:
+        """The record keys and what the reports need; the raw text of rejected records only."""
+        if not self.report_tables and self.rejects is None:
+            return records.select(*RECORD_KEY)
+        classified, columns = classify_records(records), [*RECORD_KEY, "outcome"]
+        if self.report_tables:
+            classified = fact_ops.enrich_kept(classified, self.dimension)
+            columns += [c for c in FACT_COLUMNS if c != "request_id"]
+        if self.rejects is not None:
+            columns.append(F.when(F.col("outcome").isin(*REJECT_REASONS), F.col("value")).alias("value"))
+        return classified.select(*columns)
+
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         # The batch is read from the source once; every output below reuses it.
-        records = records.persist()
+        needed = self._needed(records).persist()
         try:
-            self._write(records, batch_id)
+            self.write(needed, batch_id)
         finally:
-            records.unpersist()
-
-    def _write(self, records: DataFrame, batch_id: int) -> None:
-        if self.progress is not None:
-            self.progress.replace_batch(batch_progress(records), batch_id)
+            needed.unpersist()
+
+    def write(self, needed: DataFrame, batch_id: int) -> None:
+        """Write every output of one batch; reports have few rows, so each becomes one file."""
+        for name, table in self.report_tables.items():
+            table.replace_batch(BATCH_REPORTS[name](kept_records(needed)).coalesce(1), batch_id)
+        if self.rejects is not None:
+            self.rejects.replace_batch(rejected_records(needed).select(*RECORD_KEY, "value", "reason"), batch_id)
         if self.intake is not None:
-            self.intake.replace_batch(batch_intake(records), batch_id)
-        if not self.report_tables and self.rejects is None:
-            return
-        classified = classify_records(records).persist()
-        try:
-            if self.rejects is not None:
-                self.rejects.replace_batch(
-                    rejected_records(classified).select(*RECORD_KEY, "value", "reason"), batch_id
-                )
-            if self.report_tables:
-                facts = fact_ops.enrich_kept(kept_records(classified), self.dimension).persist()
-                try:
-                    for name, table in self.report_tables.items():
-                        table.replace_batch(BATCH_REPORTS[name](facts), batch_id)
-                finally:
-                    facts.unpersist()
-        finally:
-            classified.unpersist()
+            self.intake.replace_batch(batch_intake(needed).coalesce(1), batch_id)
+        if self.progress is not None:
+            self.progress.replace_batch(batch_progress(needed).coalesce(1), batch_id)

@@ -28,6 +28,7 @@ RUNNING_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] =
     "province_totals": (reports.province_success_rate, ["province"]),
     "hourly_failures": (reports.hourly_province_failures, ["hour_key", "province"]),
     "hourly_volume": (reports.hourly_volume, ["hour_key"]),
+    "failure_alerts": (reports.failure_alerts, ["hour_key", "province"]),
 }
 
 # State partitions of each running report. State holds one row per report key, a
@@ -35,7 +36,7 @@ RUNNING_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] =
 # volume (a day of hours by province is about 700 keys), so small fixed counts
 # serve any input size; each micro-batch is aggregated per task before it
 # reaches the state.
-STATE_PARTITIONS = {"daily_totals": 4, "province_totals": 4, "hourly_failures": 16, "hourly_volume": 8}
+STATE_PARTITIONS = {"daily_totals": 4, "province_totals": 4, "hourly_failures": 16, "hourly_volume": 8, "failure_alerts": 16}
 
 
 def running_writer(
