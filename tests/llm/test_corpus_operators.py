@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 
 from topup_analytics.llm import components, fingerprints, language, language_model, main_text, mixing
-from topup_analytics.llm import near_duplicates, neighbours, packing, records, sharding
+from topup_analytics.llm import near_duplicates, neighbours, packing, records, sharding, shingles
 from topup_analytics.llm.page_blocks import page_blocks
 from topup_analytics.llm.tokens import WordEncoder
 
@@ -307,3 +307,36 @@ def test_neighbour_search_is_dealt_into_bounded_blocks(spark):
     pairs = left.join(right.withColumnRenamed("vec_id", "query_id"), keys).select("vec_id", "query_id")
     wanted = members.join(asked.withColumnRenamed("vec_id", "query_id"), "group").count()
     assert pairs.count() == pairs.distinct().count() == wanted
+
+
+def test_links_found_beside_the_hub_grow_with_the_members_of_a_block(spark):
+    """Copies that share a base but differ in places of their own: many are just below the threshold to one another."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(400)]
+
+    def copy() -> str:
+        own = list(words)
+        for at in rng.sample(range(400), 11):
+            own[at] = f"x{rng.random()}"
+        return " ".join(own)
+
+    rows = [(i, copy()) for i in range(120)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=4)
+    sets, root = {i: _shingles(t, 4) for i, t in rows}, {i: i for i, _ in rows}
+
+    def find(i: int) -> int:
+        return i if root[i] == i else find(root[i])
+
+    for a, b in itertools.combinations(sets, 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((find(a), find(b)))
+            root[high] = low
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: find(i) for i in root}
+
+
+def test_word_hashes_do_not_depend_on_where_a_text_is_cut():
+    long_word = "x" * 600_000
+    texts = ["a b", long_word + " tail " + "word " * 60_000 + long_word]
+    together = list(shingles.shingle_sets(pa.array(texts), 1))
+    assert together[1].tolist() == sorted({int(next(iter(s))) for w in (long_word, "tail", "word") for s in [list(shingles.shingle_sets(pa.array([w]), 1))[0]]})
+    assert together[0].tolist() == next(shingles.shingle_sets(pa.array(["A  b"]), 1)).tolist()

@@ -8,7 +8,8 @@
    estimate from the registers, corrected for chance agreement, rules out most
    candidates; the others are confirmed on their full shingle sets.
 3. Bands whose classes are not all connected by then are compared in full, block
-   by block, so no link depends on the choice of the first partner.
+   by block, so no link depends on the choice of the first partner. A block gives
+   only links that join two components, so never more of them than it has classes.
 
 A class with Jaccard similarity 0.8 misses all 42 bands of another with a
 probability of about three in a million.
@@ -33,8 +34,9 @@ MANTISSA_BITS = 10
 EMPTY = 0xFFFF
 BAND = 6  # registers in a band
 
-# Classes of one band that are compared with one another at a time.
+# Classes of one band that are compared with one another at a time, and their shingles together.
 BLOCK = 512
+BLOCK_SHINGLES = 1 << 20
 
 # Lists of wanted texts up to this many rows (of 16 bytes) are broadcast to the documents.
 BROADCAST_TEXTS = 500_000
@@ -141,9 +143,8 @@ def _plausible_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> Data
     )
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The stored ``pairs(a, b)`` whose full shingle sets reach the similarity."""
-    wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+def _full_sets(wanted: DataFrame, classes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """``class, shingles`` of the wanted classes, from one text of each."""
     wanted = written(classes.join(wanted, "class").select("class", "sample.*"), "wanted-texts")
     side = F.broadcast(wanted) if wanted.count() <= BROADCAST_TEXTS else wanted
     texts = docs.select(F.col("doc_id").alias("id"), text_key("text").alias("key"), "text")
@@ -154,14 +155,21 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["class", "shingles"])
 
     sets = written(_arrow_map(texts.select("class", "text"), shingle, "class long, shingles binary"), "shingles")
-    sets = sets.dropDuplicates(["class"])  # a row that occurs twice comes twice
+    return sets.dropDuplicates(["class"])  # a row that occurs twice comes twice
+
+
+def _similar(x: pa.Scalar, y: pa.Scalar, percent: int) -> bool:
+    x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The stored ``pairs(a, b)`` whose full shingle sets reach the similarity."""
+    sets = _full_sets(pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct(), classes, docs, words)
 
     def confirm(batch: pa.RecordBatch) -> pa.RecordBatch:
-        near = []
-        for x, y in zip(batch.column(2), batch.column(3)):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            near.append(100 * shared >= percent * (len(x) + len(y) - shared))
+        near = [_similar(x, y, percent) for x, y in zip(batch.column(2), batch.column(3))]
         return _keep(batch, np.array(near, bool))
 
     own = sets.select(F.col("class").alias("a"), F.col("shingles").alias("x"))
@@ -169,51 +177,82 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int
     return _arrow_map(pairs.join(own, "a").join(other, "b").select("a", "b", "x", "y"), confirm, "a long, b long")
 
 
-def _unconnected_pairs(shared: DataFrame, roots: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Plausible pairs between classes of one band that lie in different components."""
-    placed = shared.join(roots, shared["class"] == roots["node"], "left")
-    placed = written(placed.select("band", "class", F.coalesce("root", "class").alias("root")), "band-members")
-    open_bands = placed.groupBy("band").agg(F.count("*").alias("members"), F.min("root").alias("low"), F.max("root").alias("high"))
-    # With two members, the pair was compared before.
-    open_bands = open_bands.filter("members > 2 and low <> high").select("band", F.ceil(F.col("members") / BLOCK).alias("blocks"))
-    members = placed.join(open_bands, "band").join(classes.select("class", "n_shingles", "registers"), "class")
-    own = F.pmod(F.xxhash64("class", "band"), F.col("blocks"))
-    units = members.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-    unit = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))
-    units = units.select(unit.alias("unit"), "class", "root", "n_shingles", "registers", "band")
+def _map_units(units: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``function`` to the rows of each value of the first column, ``unit``."""
 
-    def compare(table: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, int]]:
-        unit, name, root, size = (table.column(i).to_numpy(zero_copy_only=False) for i in range(4))
-        signs, band = _rows(table.column(4)), table.column(5).to_numpy(zero_copy_only=False)
-        names = _band_names(signs)
+    def whole(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        unit = table.column(0).to_numpy()
         edges = [0, *(np.flatnonzero(np.diff(unit)) + 1).tolist(), len(unit)]
         for a, b in zip(edges, edges[1:]):
-            for i in range(a, b - 1):
-                j = np.arange(i + 1, b)
-                j = j[(root[j] != root[i]) & (np.minimum(size[j], size[i]) * 100 >= np.maximum(size[j], size[i]) * percent)]
-                # A pair is left to the first band that it shares.
-                j = j[names[i][((names[j] == names[i]) & (names[i] != 0)).argmax(axis=1)] == band[i]] if len(j) else j
-                for k in j[_plausible(signs[j], signs[i], size[j] + size[i], percent)].tolist() if len(j) else ():
-                    yield int(name[i]), int(name[k])
+            yield from function(table.slice(a, b - a).combine_chunks()).to_batches()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []  # rows of the unit that the next batch may continue
         for batch in batches:
+            if not batch.num_rows:
+                continue
             units = batch.column(0).to_numpy(zero_copy_only=False)
-            last = int(np.searchsorted(units, units[-1])) if len(units) else 0
-            if last or (held and len(units) and held[0].column(0)[0].as_py() != units[0]):
-                yield _pairs(compare(pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks()))
+            last = int(np.searchsorted(units, units[-1]))
+            if last or (held and held[0].column(0)[0].as_py() != units[0]):
+                yield from whole(pa.Table.from_batches([*held, batch.slice(0, last)]))
                 held = []
             held.append(batch.slice(last))
         if held:
-            yield _pairs(compare(pa.Table.from_batches(held).combine_chunks()))
+            yield from whole(pa.Table.from_batches(held))
+
+    return units.repartition("unit").sortWithinPartitions("unit").mapInArrow(run, schema)
 
-    return units.repartition("unit").sortWithinPartitions("unit").mapInArrow(run, "a long, b long").distinct()
 
+def _joining_links(shared: DataFrame, roots: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between classes of one band that lie in different components; enough of them to join these."""
+    placed = shared.join(roots, shared["class"] == roots["node"], "left")
+    placed = placed.select("band", "class", F.coalesce("root", "class").alias("root")).join(classes.select("class", "n_shingles"), "class")
+    placed = written(placed, "band-members")
+    open_bands = placed.groupBy("band").agg(
+        F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    # With two members, the pair was compared before.
+    blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
+    open_bands = open_bands.filter("members > 2 and low <> high").select("band", blocks.alias("blocks"))
+    members = placed.join(open_bands, "band").join(classes.select("class", "registers"), "class")
+    own = F.pmod(F.xxhash64("class", "band"), F.col("blocks"))
+    units = members.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    unit = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other"))
+    units = units.select(unit.alias("unit"), "class", "root", "n_shingles", "registers", "band")
 
-def _pairs(found: Iterator[tuple[int, int]]) -> pa.RecordBatch:
-    found = list(found)
-    return pa.RecordBatch.from_arrays([pa.array([max(p) for p in found], pa.int64()), pa.array([min(p) for p in found], pa.int64())], ["a", "b"])
+    def partners(table: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row of a unit and the later rows that may be linked with it."""
+        root, size, band = (table.column(i).to_numpy() for i in (2, 3, 5))
+        signs = _rows(table.column(4))
+        names = _band_names(signs)
+        for i in range(len(root) - 1):
+            j = np.arange(i + 1, len(root))
+            j = j[(root[j] != root[i]) & (np.minimum(size[j], size[i]) * 100 >= np.maximum(size[j], size[i]) * percent)]
+            # A pair is left to the first band that it shares.
+            j = j[names[i][((names[j] == names[i]) & (names[i] != 0)).argmax(axis=1)] == band[i]] if len(j) else j
+            yield i, j[_plausible(signs[j], signs[i], size[j] + size[i], percent)]
+
+    def with_partners(table: pa.Table) -> pa.Table:
+        used = np.zeros(len(table), bool)
+        for i, j in partners(table):
+            used[j] = True
+            used[i] |= len(j) > 0
+        return table.filter(pa.array(used))
+
+    def join(table: pa.Table) -> pa.Table:
+        root, name, sets = table.column(2).to_numpy().copy(), table.column(1).to_numpy(), table.column(6)
+        links = []
+        for i, others in partners(table):
+            for k in others.tolist():
+                if root[i] != root[k] and _similar(sets[i], sets[k], percent):
+                    root[root == root[k]] = root[i]
+                    links.append((int(name[i]), int(name[k])))
+        return pa.table([pa.array([f(p) for p in links], pa.int64()) for f in (max, min)], names=["a", "b"])
+
+    schema = "unit long, class long, root long, n_shingles long, registers binary, band long"
+    units = written(_map_units(units, with_partners, schema), "open-units")
+    sets = _full_sets(units.select("class").distinct(), classes, docs, words)
+    return _map_units(units.join(sets, "class").select(*units.columns, "shingles"), join, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -242,20 +281,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     pairs = shared.join(hubs, "band").filter("class <> hub").select(F.col("class").alias("a"), F.col("hub").alias("b")).distinct()
     pairs = _plausible_pairs(pairs, classes, percent)
 
-    def connect(pairs: DataFrame, roots: DataFrame | None, links: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        """Confirm the pairs that are not connected yet; the new components and all links."""
-        if roots:
-            root_a, root_b = (roots.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab")
-            pairs = pairs.join(root_a, "a", "left").join(root_b, "b", "left")
-            pairs = pairs.filter(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-        pairs = written(pairs.select("a", "b"), "pairs")
-        new = written(_confirmed(pairs, classes, docs, words, percent), "links")
-        links = links.union(new) if links else new
-        return connected_components(links), links
-
     # The hubs first, then everyone else.
-    roots, links = connect(pairs, None, None)
-    roots, links = connect(_unconnected_pairs(shared.select("band", "class"), roots, classes, percent), roots, links)
+    links = written(_confirmed(written(pairs, "pairs"), classes, docs, words, percent), "links")
+    roots = connected_components(links)
+    links = links.union(written(_joining_links(shared.select("band", "class"), roots, classes, docs, words, percent), "joining-links"))
+    roots = connected_components(links)
     placed = classes.join(roots, classes["class"] == roots["node"], "left")
     placed = placed.select("class", "first_doc", F.coalesce("root", "class").alias("root"))
     names = placed.groupBy("root").agg(F.min("first_doc").alias("component_id"))

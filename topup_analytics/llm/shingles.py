@@ -31,6 +31,17 @@ def _byte_codes() -> np.ndarray:
 
 _CODES = _byte_codes()
 _BASE = 0x100000001B3  # odd, so its powers have inverses modulo 2**64
+_PIECE = 1 << 18  # bytes that are hashed at a time
+
+
+def _powers(base: int) -> np.ndarray:
+    found = np.full(_PIECE, base, _U64)
+    found[0] = 1
+    return np.cumprod(found)
+
+
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_POWERS, _UNDO = _powers(_BASE), _powers(_INVERSE)
 
 
 def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -47,23 +58,22 @@ def text_runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[np.
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A 64-bit hash per word, the place of its first byte, and the number of words before each text (and in all)."""
-    filled = _CODES[data]
-    inside = filled != 0
+    inside = (_CODES != 0)[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     begins = offsets[:-1][offsets[:-1] < len(data)]
     starts[begins] = inside[begins]
     starts = np.flatnonzero(starts)
-    if not len(starts):
-        return np.zeros(0, _U64), starts, np.zeros(len(offsets), np.int64)
-    powers = np.full(len(data), _BASE, _U64)
-    powers[0] = 1
-    np.cumprod(powers, out=powers)
-    filled *= powers
-    inverse = _U64(pow(_BASE, -1, 1 << 64))
-    undo = np.full(len(data), inverse, _U64)
-    undo[0] = 1
-    words = np.add.reduceat(filled, starts) * np.cumprod(undo)[starts]
+    words = np.zeros(len(starts), _U64)
+    # A word's hash is the sum of its codes times powers of the base that rise from 1 at its first byte.
+    for at in range(0, len(data), _PIECE):
+        codes = _CODES[data[at : at + _PIECE]] * _POWERS[: len(data) - at]
+        a, b = np.searchsorted(starts, [at, at + _PIECE])
+        if a:  # the rest of a word that began in an earlier piece
+            rest = codes[: starts[a] - at if a < b else None].sum(keepdims=True)
+            words[a - 1 : a] += rest * _U64(pow(_BASE, at - int(starts[a - 1]), 1 << 64))
+        if a < b:
+            words[a:b] = np.add.reduceat(codes, starts[a:b] - at) * _UNDO[starts[a:b] - at]
     return mix(words), starts, np.searchsorted(starts, offsets)
 
 
