@@ -8,7 +8,7 @@ import datetime as dt
 import duckdb
 import pytest
 
-from topup_analytics.plans import backfill, batch, batch_sql, diagnostics, nightly, resume, settlement, sinks
+from topup_analytics.plans import backfill, batch, batch_sql, diagnostics, nightly, restatement, resume, settlement, sinks
 
 CASES = {
     "parse_log": (batch.parse_log_job, batch_sql.PARSE_LOG_SQL),
@@ -60,6 +60,10 @@ CASES = {
     "failure_causes_daily": (diagnostics.failure_causes_daily_job, batch_sql.FAILURE_CAUSES_DAILY_SQL),
     "topup_settlement_job": (settlement.topup_settlement_job, batch_sql.TOPUP_SETTLEMENT_SQL),
     "topup_nightly_job": (nightly.topup_nightly_job, batch_sql.TOPUP_NIGHTLY_SQL),
+    "province_outages": (diagnostics.province_outages_job, batch_sql.PROVINCE_OUTAGES_SQL),
+    "peak_open_orders_hourly": (diagnostics.peak_open_orders_hourly_job, batch_sql.PEAK_OPEN_ORDERS_HOURLY_SQL),
+    "topup_restatement_job": (restatement.topup_restatement_job, batch_sql.TOPUP_RESTATEMENT_SQL),
+    "topup_gap_repair_job": (restatement.topup_gap_repair_job, batch_sql.GAP_REPAIR_SQL),
     "reject_reasons_daily": (diagnostics.reject_reasons_daily_job, batch_sql.REJECT_REASONS_DAILY_SQL),
 }
 

@@ -281,3 +281,47 @@ TOPUP_NIGHTLY_SQL = _log(
     "sum(latency_ms) AS added_latency FROM facts GROUP BY ALL) "
     "WINDOW so_far AS (PARTITION BY day_key ORDER BY run_day)"
 )
+PROVINCE_OUTAGES_SQL = _log(
+    "SELECT province, min(minute_key) FILTER (NOT up) AS first_minute, max(minute_key) FILTER (NOT up) AS last_minute, "
+    "CAST(sum(records) FILTER (NOT up) AS BIGINT) AS failures, max(minute_key) FILTER (up) AS recovered_minute FROM ("
+    "SELECT *, coalesce(sum(CAST(up AS INTEGER)) OVER (PARTITION BY province ORDER BY minute_key "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run FROM ("
+    "SELECT province, minute_key, count(*) AS records, max(is_success) = 1 AS up FROM facts GROUP BY province, minute_key)) "
+    "GROUP BY province, run HAVING sum(records) FILTER (NOT up) >= 5"
+)
+# Every hour is compared with the instants at which an order that was open in it began, and with its own start.
+PEAK_OPEN_ORDERS_HOURLY_SQL = _log(
+    "SELECT hour_key, max(n) AS peak_open, CASE WHEN max(n) > 0 THEN strftime(make_timestamp(min(instant) FILTER (n = peak) * 1000), '%Y%m%d%H%M%S%g') END AS peak_at "
+    "FROM (SELECT *, max(n) OVER (PARTITION BY hour_key) AS peak FROM ("
+    "SELECT i.hour_key, i.instant, count(o.a) AS n FROM ("
+    "SELECT DISTINCT hour_key, epoch_ms(strptime(hour_key, '%Y%m%d%H')) AS instant FROM facts UNION "
+    "SELECT DISTINCT hour_key, request_ms FROM facts WHERE latency_ms > 0) i "
+    "LEFT JOIN (SELECT DISTINCT value, request_ms AS a, notify_ms AS b FROM facts WHERE latency_ms > 0) o ON o.a <= i.instant AND i.instant < o.b "
+    "GROUP BY ALL)) GROUP BY hour_key"
+)
+ORDER_STATUS_SQL = _log(
+    "SELECT request_id, newest.day_key AS day_key, newest.province AS province, newest.is_success AS is_success, newest.fee AS fee, "
+    "newest.latency_ms AS latency_ms, notifications, newest.arrival_ts AS last_arrival FROM ("
+    'SELECT request_id, count(*) AS notifications, arg_max(f, (arrival_ts, topic, "partition", "offset")) AS newest FROM facts f GROUP BY request_id)'
+)
+_ONCE = "SELECT DISTINCT doc_text, day_key, hour_key, province, is_success, fee, is_paid, latency_ms FROM facts"
+
+
+def _measures(report: str, period: str, province: str, columns: str, query: str) -> str:
+    return (
+        f"SELECT '{report}' AS report, {period} AS period, {province} AS province, measure, value FROM (SELECT * FROM (SELECT * REPLACE ("
+        + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in columns.split(", "))
+        + f") FROM ({query})) UNPIVOT (value FOR measure IN ({columns})))"
+    )
+
+
+TOPUP_RESTATEMENT_SQL = f"{_BOTH_SOURCE}{_CLASSIFY.replace('facts AS (', 'all_facts AS (')}, facts AS ({_ONCE.replace('FROM facts', 'FROM all_facts')})\n" + " UNION ALL ".join([
+    _measures("protime", "hour_key", "province", "failures", "SELECT hour_key, province, count(*) - sum(is_success) AS failures FROM facts GROUP BY ALL"),
+    _measures("provinceTopN", "''", "province", "rank, orders, successes, success_rate", _RANKING),
+    _measures("RealTime", "hour_key", "''", "paid_orders, money", "SELECT hour_key, sum(is_paid) AS paid_orders, sum(fee) AS money FROM facts GROUP BY hour_key"),
+    _measures("failTopN", "day_key", "province", "rank, orders, failures, failure_rate", _FAILURES_BY_DAY),
+])
+GAP_REPAIR_SQL = (
+    "SELECT DISTINCT 'topup-log' AS topic, ltrim(line, chr(65279)) AS value FROM topup_files "
+    "WHERE ltrim(line, chr(65279)) NOT IN (SELECT ltrim(value, chr(65279)) FROM topup_log WHERE value IS NOT NULL AND topic = 'topup-log')"
+)

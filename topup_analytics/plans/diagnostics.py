@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topup_analytics.operators import facts as fact_ops
-from topup_analytics.operators import positions, quality
+from topup_analytics.operators import incidents, positions, quality
 from topup_analytics.operators.classify import classify_records, kept_records
+from topup_analytics.plans.batch import log_facts
 from topup_analytics.runtime import new_run_dir
 from topup_analytics.sinks.positions import TablePositionStore
 from topup_analytics.sources import tables
@@ -109,3 +110,13 @@ def offset_store_upsert_job(
 def failure_causes_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request day: failures by stage and result code, and the fees of the failed records."""
     return quality.failure_causes_daily(classify_records(tables.topic_records(spark, data_dir)))
+
+
+def province_outages_job(spark: SparkSession, data_dir: str, min_failures: int = 5) -> DataFrame:
+    """Stretches in which a province had orders but no success."""
+    return incidents.province_outages(log_facts(spark, data_dir), min_failures)
+
+
+def peak_open_orders_hourly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the most orders that waited for their notification at one instant."""
+    return incidents.peak_open_orders_hourly(_kept(spark, data_dir))

@@ -37,8 +37,20 @@ def settle_orders(texts: DataFrame, dimension: ProvinceDimension) -> DataFrame:
     )
 
 
-def topup_settlement_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    texts = tables.topic_records(spark, data_dir).select(F.col("value").alias("text")).unionByName(
+def distinct_orders(texts: DataFrame, dimension: ProvinceDimension) -> DataFrame:
+    """The facts of every order once, from the log lines in ``text``."""
+    facts = fact_ops.enrich_kept(kept_records(classify_records(texts, "text")), dimension)
+    columns = ["day_key", "hour_key", "province", "is_success", "fee", "is_paid", "latency_ms"]
+    digest = F.unhex(F.sha2(F.regexp_replace("text", "^\ufeff", ""), 256))
+    return facts.select(digest.alias("order"), *columns).distinct().select(*columns)
+
+
+def all_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log lines of topic and archive as ``text``."""
+    return tables.topic_records(spark, data_dir).select(F.col("value").alias("text")).unionByName(
         tables.archived_lines(spark, data_dir).select(F.col("line").alias("text"))
     )
-    return settle_orders(texts, dimension_from(spark, data_dir))
+
+
+def topup_settlement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return settle_orders(all_texts(spark, data_dir), dimension_from(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from topup_analytics.operators import facts as fact_ops
-from topup_analytics.operators import reports
+from topup_analytics.operators import incidents, reports
 from topup_analytics.operators.classify import classify_records, kept_records, rejected_records
 from topup_analytics.schemas import FACT_COLUMNS, FACT_TABLE_DDL, RECORD_KEY, REJECT_TABLE_DDL, TOPIC_RECORD
 from topup_analytics.sinks.keyvalue import TableHashStore, publish_daily_totals
@@ -219,6 +219,24 @@ def file_daily_totals(
     return runner.latest_per_key(table.read(), ["day_key"])
 
 
+def order_status(
+    spark: SparkSession, source: LogSource, out_dir: str, dimension: ProvinceDimension, trigger_interval: str | None = None
+) -> DataFrame:
+    """Keep one current row per order, the newest notification winning.
+
+    Each batch stores the newest record of its own orders; readers merge them, so
+    no state grows with the orders and batches may come in any order.
+    """
+    facts = _kept_facts(source.read(spark), dimension).select(*RECORD_KEY, "arrival_ts", *FACT_COLUMNS)
+    table = ParquetBatchTable(spark, out_dir, "orders", incidents.newest_orders(_empty_like(spark, facts)))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        table.replace_batch(incidents.newest_orders(batch), batch_id)
+
+    runner.run(facts.writeStream.foreachBatch(write_batch), _checkpoint(out_dir, "orders"), trigger_interval, spark, BATCH_REPORT_PARTITIONS)
+    return incidents.merge_newest_orders(table.read())
+
+
 class StreamJobOutputs:
     """Tables written by :func:`topup_stream_job`."""
 

@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topup_analytics.sinks.versioned import append_version, read_latest
+from topup_analytics.sinks.versioned import append_version, next_version, read_latest
 
 # Destination table of each per-batch report.
 FAILURES_TABLE = "protime"
@@ -71,6 +71,25 @@ class ParquetBatchTable:
                            *[c for c in rows.columns if c != "batch_id"])
 
 
+class ParquetTableSet:
+    """Tables under ``root`` that are only ever replaced together: readers see the last complete set."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def replace(self, tables: dict[str, DataFrame]) -> None:
+        folder = f"{self.root}/{next_version()}"
+        for name, rows in tables.items():
+            rows.write.parquet(f"{folder}/{name}")
+        # The new set counts from here on.
+        append_version(self.spark.range(1).select(F.lit(folder).alias("folder"), F.lit(",".join(tables)).alias("names")), f"{self.root}/_sets")
+
+    def read(self) -> dict[str, DataFrame]:
+        newest = read_latest(self.spark, f"{self.root}/_sets").first()
+        return {name: self.spark.read.parquet(f"{newest.folder}/{name}") for name in newest.names.split(",")}
+
+
 class JdbcBatchTable:
     """A per-batch table in a relational database reached through JDBC.
 
@@ -127,17 +146,18 @@ class JdbcBatchTable:
         return self.spark.read.jdbc(self.url, self.name, properties=self.properties)
 
 
-def publish_staged(tables: Sequence[JdbcBatchTable], batch_id: int) -> None:
-    """Replace a batch's rows in all ``tables`` of one database by the staged ones, in one transaction."""
+def publish_staged(tables: Sequence[JdbcBatchTable], batch_id: int | None = None) -> None:
+    """Replace a batch's rows, or all rows, in all ``tables`` of one database by the staged ones, in one transaction."""
     connection = tables[0].connect()
     try:
         connection.setAutoCommit(False)
         try:
             quote = connection.getMetaData().getIdentifierQuoteString().strip()
             for table in tables:
+                where = "" if batch_id is None else f" WHERE {quote}batch_id{quote} = {int(batch_id)}"
                 columns = ", ".join(f"{quote}{c}{quote}" for c in ["batch_id", *table.empty.columns])
                 for statement in (
-                    f"DELETE FROM {table.name} WHERE {quote}batch_id{quote} = {int(batch_id)}",
+                    f"DELETE FROM {table.name}{where}",
                     f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {table.staging}",
                 ):
                     prepared = connection.prepareStatement(statement)
