@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from topup_analytics.llm import components, fingerprints, language, language_model, main_text, mixing
+from topup_analytics.llm import components, fingerprints, language, language_model, log_bilinear, main_text, mixing
 from topup_analytics.llm import near_duplicates, neighbours, packing, records, sharding, shingles
 from topup_analytics.llm.page_blocks import page_blocks
 from topup_analytics.llm.tokens import WordEncoder
@@ -236,7 +236,7 @@ def test_texts_in_several_languages_or_without_labels_are_kept(spark):
 
 
 def test_text_scores(docs, empty):
-    found = language_model.score_texts(docs, mixing.F.col("doc_id") % 5 != 0, training_tokens=5000).collect()
+    found = language_model.score_texts(docs, mixing.F.col("doc_id") % 5 != 0).collect()
     words = {r.doc_id: [*re.findall(r"[^\x20\x09-\x0D]+", r.text or ""), None] for r in docs.collect()}
     trains = [w for r in docs.collect() if r.doc_id is not None and r.doc_id % 5 for w in words[r.doc_id]]
     counts = {w: trains.count(w) for w in {w for own in words.values() for w in own}}
@@ -249,6 +249,31 @@ def test_text_scores(docs, empty):
     assert language_model.score_texts(empty, mixing.F.lit(True)).count() == 0
 
 
+def test_probabilities_of_all_entries_sum_to_one_after_training():
+    rng = np.random.default_rng(4)
+    model = log_bilinear.LogBilinear(np.sort(rng.integers(0, 900, 150))[::-1])
+    model.train(*rng.integers(0, 150, (3, 9000)))
+    every = np.arange(150)
+    for last, before in [(0, 0), (7, 149), (149, 3)]:
+        assert np.exp(model.log(np.full(150, last), np.full(150, before), every).astype(float)).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_context_makes_held_out_texts_likelier_than_counts_do(spark):
+    """Made-up texts in which the word before tells most of the next."""
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(200)]
+    rows = []
+    for doc in range(1500):
+        at, text = rng.randrange(200), []
+        for _ in range(60):
+            text.append(words[at])
+            at = (7 * at + rng.randrange(3)) % 200
+        rows.append((doc, " ".join(text)))
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), mixing.F.col("doc_id") % 5 != 0)
+    held_out = found.filter("doc_id % 5 = 0").agg({"score": "sum", "base_score": "sum", "n_tokens": "sum"}).first()
+    assert (held_out["sum(score)"] - held_out["sum(base_score)"]) / held_out["sum(n_tokens)"] > 0.3
+
+
 def test_page_blocks_of_broken_markup():
     html = "<nav><a href='x>y'>Go</a></nav><article><p>One &amp; <b>two<br>three<p>a < b<script>var t='</p>'</script></article><footer>End"
     assert [text for _, text in page_blocks(html)] == ["Go", "One & two", "three", "a < b", "End"]

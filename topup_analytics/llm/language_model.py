@@ -1,19 +1,19 @@
 """Log-probabilities of whole texts under a neural language model with an open vocabulary.
 
-The most frequent words are classes of their own; all others share classes by
-their first two bytes. A log-bilinear model gives the probability of a class from
-the two before it, and corpus counts that of a word within its class, so every
-text, unseen words included, has a proper probability.
-
-Counts cover all training documents. Texts are stored in chunks, each with a
-dictionary of its distinct words; only dictionaries are exchanged, in one piece
-per chunk and hash range, and come back with the corpus counts.
+The most frequent words are entries of their own, the more of them the larger the corpus;
+all others share entries by their first two bytes. A log-bilinear model gives the
+probability of an entry from the two before it, and corpus counts that of a word within a
+shared entry, so every text, unseen words included, has a proper probability.
+
+The model learns from every training token. In each of a few rounds, tasks train replicas on
+the texts they hold, and the replicas are averaged. Counts cover all training documents too.
+Texts are stored in chunks, each with a dictionary of its distinct words; only dictionaries
+are exchanged, in one piece per chunk and hash range, and come back with the corpus counts.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,18 +22,19 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topup_analytics.llm.log_bilinear import ClassProbabilities, LogBilinear
+from topup_analytics.llm.log_bilinear import LogBilinear
 from topup_analytics.llm.shingles import mix, text_runs, word_hashes
 from topup_analytics.llm.storage import read_table, written
 
-COMMON_WORDS = 512
+# Words with entries of their own, for each unit of the cube root of the training tokens.
+OWN_WORDS = 16
 SHARED_CLASSES = 256
 
-# Tokens of the training documents that the network is fitted on; counts use all of them.
-TRAINING_TOKENS = 500_000
+# Sixteenths of the chunks that the replicas have learned from after each round.
+ROUNDS = (1, 4, 8, 16)
 
-CHUNK_BYTES = 4 << 20
-RANGE_WORDS = 2_000_000  # dictionary entries that one task counts together
+CHUNK_BYTES = 1 << 20
+RANGE_WORDS = 1_000_000  # dictionary entries that one task counts together
 
 END = np.uint64(0x454E44)  # stands for the end of a text
 
@@ -66,7 +67,7 @@ def _chunk_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             made += 1
 
 
-def _count_words(chunks: DataFrame, entries: int) -> DataFrame:
+def _count_words(chunks: DataFrame, entries: int, own_words: int) -> DataFrame:
     """Corpus counts of every chunk's dictionary by hash range, and statistics of each range.
 
     Rows with a ``chunk`` hold ``counts`` in dictionary order. Rows without one hold
@@ -93,7 +94,7 @@ def _count_words(chunks: DataFrame, entries: int) -> DataFrame:
         sums = np.bincount(places, counts, len(names)).astype(np.int64)
         found = np.split(sums[places].astype("<u8"), np.cumsum([len(p) for p in pieces[0]])[:-1])
         shared, seen = classes[first].astype(np.int64), sums > 0
-        best = np.argsort(-sums, kind="stable")[:COMMON_WORDS]
+        best = np.argsort(-sums, kind="stable")[:own_words]
         common = [{"word": w, "class": c, "n": n} for w, c, n in zip(names[best].view(np.int64).tolist(), shared[best].tolist(), sums[best].tolist()) if n]
         n = len(found)
         return pa.table(
@@ -113,22 +114,26 @@ def _count_words(chunks: DataFrame, entries: int) -> DataFrame:
 
 
 class _Vocabulary:
-    """Classes of words and the size of each class in the corpus."""
+    """Entries of words, numbered by falling frequency, and the size of each in the corpus."""
 
     def __init__(self, common: list[tuple[int, int, int]], tokens: np.ndarray, distinct: np.ndarray):
         words = np.array([w for w, _, _ in common], np.int64).view(np.uint64)
         order = np.argsort(words)
-        self.words = words[order]
+        self._words = words[order]
         own = np.array([n for _, _, n in common], np.int64)[order]
         for _, shared, n in common:
             tokens[shared] -= n
             distinct[shared] -= 1
-        self.tokens, self.distinct = np.concatenate([own, tokens]), np.concatenate([np.ones(len(own), np.int64), distinct])
+        tokens, distinct = np.concatenate([own, tokens]), np.concatenate([np.ones(len(own), np.int64), distinct])
+        falling = np.argsort(-tokens, kind="stable")
+        self.tokens, self.distinct, self.own = tokens[falling], distinct[falling], falling < len(own)
+        self._number = np.empty_like(falling)
+        self._number[falling] = np.arange(len(falling))
 
-    def classes(self, words: np.ndarray, shared: np.ndarray) -> np.ndarray:
-        place = np.minimum(np.searchsorted(self.words, words), max(0, len(self.words) - 1))
-        known = self.words[place] == words if len(self.words) else np.zeros(len(words), bool)
-        return np.where(known, place, len(self.words) + shared.astype(np.int64))
+    def entries(self, words: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        place = np.minimum(np.searchsorted(self._words, words), max(0, len(self._words) - 1))
+        known = self._words[place] == words if len(self._words) else np.zeros(len(words), bool)
+        return self._number[np.where(known, place, len(self._words) + shared.astype(np.int64))]
 
 
 def _contexts(classes: np.ndarray, lengths: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +147,59 @@ def _contexts(classes: np.ndarray, lengths: np.ndarray, end: int) -> tuple[np.nd
     return last, before
 
 
-def score_texts(docs: DataFrame, trains: Column, training_tokens: int = TRAINING_TOKENS) -> DataFrame:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """The documents' structs and the other columns' buffers, one chunk at a time."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            docs, *others = (column[i] for column in batch.columns)
+            yield [docs.as_py(), *(o.as_buffer() if isinstance(o, pa.BinaryScalar) else o for o in others)]
+
+
+def _average(replicas: DataFrame) -> np.ndarray | None:
+    """The mean of ``replicas(tokens, packed)``, weighted by the tokens they learned from."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weight, total = 0, 0.0
+        for batch in batches:
+            for tokens, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                weight, total = weight + tokens, total + tokens * np.frombuffer(packed.as_buffer(), np.float32).astype(np.float64)
+        if weight:
+            yield pa.RecordBatch.from_arrays([pa.array([weight]), pa.array([(total / weight).astype(np.float32).tobytes()])], ["tokens", "packed"])
+
+    schema = "tokens long, packed binary"
+    replicas = written(replicas, "replicas")
+    tasks = math.isqrt(replicas.count())  # each of these tasks, and the last one, adds about as many
+    if tasks > 1:
+        replicas = replicas.repartition(tasks, "packed").mapInArrow(add, schema)
+    found = replicas.repartition(1).mapInArrow(add, schema).first()
+    return found and np.frombuffer(found.packed, np.float32)
+
+
+def _fit(chunks: DataFrame, vocabulary: _Vocabulary, end: int) -> LogBilinear:
+    """A model that has learned from every training text of ``chunks``, in rounds of averaged replicas."""
+    model = LogBilinear(vocabulary.tokens)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        replica, learned = model, 0
+        for docs, places, words, shared in _rows(batches):
+            lengths, trains = np.array([d["tokens"] for d in docs]), [d["trains"] for d in docs]
+            entries = vocabulary.entries(np.frombuffer(words, "<u8"), np.frombuffer(shared, "<u2"))[np.frombuffer(places, "<u4")]
+            used = np.repeat(trains, lengths)
+            replica.train(*(column[used] for column in (*_contexts(entries, lengths, end), entries)), seed=learned)
+            learned += int(used.sum())
+        if learned:
+            yield pa.RecordBatch.from_arrays([pa.array([learned]), pa.array([replica.packed().tobytes()])], ["tokens", "packed"])
+
+    part, done = F.pmod(F.xxhash64("chunk"), F.lit(16)), 0
+    for until in ROUNDS:
+        own = chunks.filter((part >= done) & (part < until)).select("docs", "tokens", "words", "classes")
+        packed, done = _average(own.mapInArrow(learn, "tokens long, packed binary")), until
+        if packed is not None:
+            model.unpack(packed)
+    return model
+
+
+def score_texts(docs: DataFrame, trains: Column) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` of every row of ``docs(doc_id, text)``.
 
     The model learns from the rows where ``trains`` holds. Tokens are words
@@ -152,56 +209,36 @@ def score_texts(docs: DataFrame, trains: Column, training_tokens: int = TRAINING
     """
     texts = docs.select("doc_id", F.coalesce(trains, F.lit(False)), "text")
     chunks = written(texts.mapInArrow(_chunk_texts, _CHUNK), "text-chunks")
-    entries = chunks.agg(F.sum(F.octet_length("words") / 8)).first()[0] or 0
-    counted = _count_words(chunks, entries)
+    trained = F.expr("aggregate(filter(docs, d -> d.trains), 0L, (n, d) -> n + d.tokens)")
+    entries, total = chunks.agg(F.sum(F.octet_length("words") / 8), F.sum(trained)).first()
+    own_words = OWN_WORDS * math.ceil(np.cbrt(total or 1))
+    counted = _count_words(chunks, entries or 0, own_words)
     statistics = counted.filter("chunk is null")
     sums = statistics.select(F.posexplode(F.arrays_zip("tokens", "distinct"))).groupBy("pos").agg(F.sum("col.tokens"), F.sum("col.distinct"))
     tokens, distinct = np.zeros(SHARED_CLASSES, np.int64), np.zeros(SHARED_CLASSES, np.int64)
     for shared, n, v in sums.collect():
         tokens[shared], distinct[shared] = n, v
     total, size = int(tokens.sum()), int(distinct.sum())
-    common = statistics.select(F.inline("common")).orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
+    common = statistics.select(F.inline("common")).orderBy(F.desc("n"), "word").limit(own_words).collect()
     vocabulary = _Vocabulary([tuple(row) for row in common], tokens, distinct)
-    end = int(vocabulary.classes(np.array([END]), np.zeros(1, np.uint16))[0])
-
-    share = training_tokens / max(1, total)
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for docs, *blobs in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                places, words, shared = (np.frombuffer(b, t) for b, t in zip(blobs, ("<u4", "<u8", "<u2")))
-                lengths = np.array([d["tokens"] for d in docs])
-                drawn = [d["trains"] and zlib.crc32(b"draw %d" % (d["doc_id"] or 0)) < share * (1 << 32) for d in docs]
-                classes = vocabulary.classes(words, shared)[places]
-                triple = np.stack([*_contexts(classes, lengths, end), classes]).astype("<u2")[:, np.repeat(drawn, lengths)]
-                yield pa.RecordBatch.from_arrays([pa.array([row.tobytes()], pa.binary()) for row in triple], ["last", "before", "target"])
-
-    drawn = chunks.select("docs", "tokens", "words", "classes").mapInArrow(draw, "last binary, before binary, target binary").collect()
-    model = LogBilinear(vocabulary.tokens)
-    examples = [np.frombuffer(b"".join(row[i] for row in drawn), "<u2").astype(np.int64) for i in range(3)]
-    order = np.lexsort(examples)
-    if len(order):
-        model.train(*(e[order] for e in examples))
-    weights = model.weights
+    end = int(vocabulary.entries(np.array([END]), np.zeros(1, np.uint16))[0])
+    model = _fit(chunks, vocabulary, end)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        probabilities = ClassProbabilities(weights)
-        for batch in batches:
-            for docs, *blobs, pieces in zip(*(batch.column(i).to_pylist() for i in range(5))):
-                places, words, shared = (np.frombuffer(b, t) for b, t in zip(blobs, ("<u4", "<u8", "<u2")))
-                counts = np.frombuffer(b"".join(p["counts"] for p in pieces), "<u8").astype(np.float64)
-                lengths = np.array([d["tokens"] for d in docs])
-                own = vocabulary.classes(words, shared)
-                base = np.log10((counts + 1) / (total + size + 1))
-                # A shared class keeps room for one unseen word, as the base does for all of them.
-                within = np.log10((counts + 1) / (vocabulary.tokens[own] + vocabulary.distinct[own] + 1))
-                within[own < len(vocabulary.words)] = 0
-                classes = own[places]
-                logs = probabilities.log(*_contexts(classes, lengths, end), classes) / math.log(10) + within[places]
-                starts = np.cumsum(lengths) - lengths
-                sums = [np.add.reduceat(x, starts) for x in ((counts > 0)[places].astype(np.int64), base[places], logs.astype(np.float64))]
-                columns = [pa.array([d["doc_id"] for d in docs], pa.int64()), pa.array(lengths.astype(np.int64)), *map(pa.array, sums)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        for docs, places, words, shared, pieces in _rows(batches):
+            counts = np.concatenate([np.frombuffer(p["counts"].as_buffer(), "<u8") for p in pieces.values]).astype(np.float64)
+            places, lengths = np.frombuffer(places, "<u4"), np.array([d["tokens"] for d in docs])
+            own = vocabulary.entries(np.frombuffer(words, "<u8"), np.frombuffer(shared, "<u2"))
+            base = np.log10((counts + 1) / (total + size + 1))
+            # A shared entry keeps room for one unseen word, as the base does for all of them.
+            within = np.log10((counts + 1) / (vocabulary.tokens[own] + vocabulary.distinct[own] + 1))
+            within[vocabulary.own[own]] = 0
+            entries = own[places]
+            logs = model.log(*_contexts(entries, lengths, end), entries) / math.log(10) + within[places]
+            starts = np.cumsum(lengths) - lengths
+            sums = [np.add.reduceat(x, starts) for x in ((counts > 0)[places].astype(np.int64), base[places], logs.astype(np.float64))]
+            columns = [pa.array([d["doc_id"] for d in docs], pa.int64()), pa.array(lengths.astype(np.int64)), *map(pa.array, sums)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     found = counted.filter("chunk is not null").groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("range", "counts"))).alias("pieces"))
     whole = chunks.join(found, "chunk").select("docs", "tokens", "words", "classes", "pieces")

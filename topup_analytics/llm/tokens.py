@@ -39,7 +39,8 @@ class WordEncoder:
         self._known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        # Unlike ``encode``, this leaves out where each token lies in the text.
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words as they are after a space, or without one after the mark."""
