@@ -26,3 +26,15 @@ def test_day_only_for_failure_ranking(spark, data_root, tmp_path):
     out = str(tmp_path / "ranking")
     assert main(["report", "failure_ranking", "--data", data_dir, "--out", out, "--day", "20260312"]) == 0
     assert {r.day_key for r in spark.read.parquet(out).collect()} <= {"20260312"}
+
+
+def test_replay_publishes_every_line_of_the_files(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.log").write_text("one\n\ntwo\n")  # made-up lines
+    assert main(["replay", "--files", str(tmp_path / "files"), "--landed", str(tmp_path / "topic"), "--topic", "t"]) == 0
+    assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "topic")).collect()) == ["", "one", "two"]
+
+
+def test_a_live_job_needs_a_source():
+    assert main(["live", "--data", "x", "--out", "y"]) == 2
+    assert main(["live", "--data", "x", "--out", "y", "--bootstrap", "b:1"]) == 2

@@ -1,9 +1,12 @@
-"""Command line: run a report, the archive backfill or the streaming job.
+"""Command line: run a report, the archive backfill, a streaming job or a replay of archived files.
 
     python -m topup_analytics report daily_kpis --data /data/topup --out /reports/daily
     python -m topup_analytics backfill --data /data/topup --out /shared/backfill
     python -m topup_analytics stream --bootstrap broker:9092 --topic topup-log \\
         --data /data/topup --out /shared/jobs/topup --interval "3 seconds" --max-records 2400
+    python -m topup_analytics live --bootstrap broker:9092 --partitions 8 --group topup-stats \\
+        --data /data/topup --out /shared/jobs/live --jdbc-url jdbc:mysql://db/reports
+    python -m topup_analytics replay --files /data/archive --bootstrap broker:9092 --topic topup-log
 
 ``--data`` is a folder of Parquet tables (``topup_log``, ``topup_files``,
 ``province_lines``, ``offset_store``). A report is written as Parquet to a new
@@ -15,8 +18,18 @@ from __future__ import annotations
 import argparse
 import sys
 
-from topup_analytics.plans import backfill, batch, diagnostics
+from pyspark.sql import DataFrame, SparkSession
+
+from topup_analytics.operators import positions
+from topup_analytics.plans import backfill, batch, diagnostics, resume, streams
+from topup_analytics.plans.live import DEFAULT_TRIGGER_INTERVAL, start_live_job
+from topup_analytics.plans.sinks import batch_table
 from topup_analytics.runtime import build_session
+from topup_analytics.sinks.positions import TablePositionStore
+from topup_analytics.sinks.topic import land_lines, publish_to_kafka
+from topup_analytics.sources import tables
+from topup_analytics.sources.files import scan_log_files
+from topup_analytics.streaming.source import LogSource
 
 # Reports the command line can run, by name.
 REPORTS = {
@@ -50,6 +63,8 @@ REPORTS = {
     "stored_positions": diagnostics.stored_positions_job,
     "resume_start_positions": diagnostics.resume_start_positions_job,
     "consumer_lag": diagnostics.consumer_lag_job,
+    "province_outages": diagnostics.province_outages_job,
+    "peak_open_orders_hourly": diagnostics.peak_open_orders_hourly_job,
     "backfill_daily_kpis": backfill.backfill_daily_kpis_job,
     "combined_daily_kpis": backfill.combined_daily_kpis_job,
 }
@@ -78,11 +93,51 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", help="trigger interval; without it, run until caught up")
     stream.add_argument("--max-records", type=int, help="most records per micro-batch (Kafka)")
     stream.add_argument("--max-files", type=int, help="most files per micro-batch (landed folder)")
+
+    live = sub.add_parser("live", help="keep the report tables of a consumer group until stopped")
+    live.add_argument("--data", required=True, help="folder holding province_lines and offset_store")
+    live.add_argument("--out", required=True, help="job folder: checkpoints, positions and, without a database, tables")
+    live.add_argument("--group", default=positions.DEFAULT_GROUP)
+    live.add_argument("--topic", default=positions.DEFAULT_TOPIC)
+    live.add_argument("--interval", default=DEFAULT_TRIGGER_INTERVAL)
+    live.add_argument("--bootstrap", help="Kafka bootstrap servers")
+    live.add_argument("--partitions", type=int, help="partitions of the topic (Kafka)")
+    live.add_argument("--landed", help="folder of landed topic files, instead of Kafka")
+    live.add_argument("--jdbc-url", help="database of the report tables")
+    live.add_argument("--jdbc-property", action="append", default=[], metavar="NAME=VALUE", help="for example user=reports")
+
+    replay = sub.add_parser("replay", help="publish every line of archived log files to a topic")
+    replay.add_argument("--files", required=True, help="folder of log files")
+    replay.add_argument("--topic", default=positions.DEFAULT_TOPIC)
+    replay.add_argument("--bootstrap", help="Kafka bootstrap servers")
+    replay.add_argument("--landed", help="folder of landed topic files, instead of Kafka")
     return parser
 
 
+def _run_live(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = TablePositionStore(spark, tables.offset_store(spark, args.data), f"{args.out}/positions")
+    if args.bootstrap:
+        options = {"kafka.bootstrap.servers": args.bootstrap}
+        source = resume.kafka_source_from_store(spark, options, store, list(range(args.partitions)), args.group, args.topic)
+    else:
+        source = LogSource(landed_path=args.landed)
+    properties = dict(p.split("=", 1) for p in args.jdbc_property)
+
+    def table(name: str, empty: DataFrame):
+        return batch_table(name, empty, f"{args.out}/tables", args.jdbc_url, properties)
+
+    dimension = batch.dimension_from(spark, args.data, snapshot=True)
+    start_live_job(spark, source, store, table, dimension, args.out, args.group, args.topic, args.interval).awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
+    if args.command in ("live", "replay") and not (args.bootstrap or args.landed):
+        print("give --bootstrap or --landed", file=sys.stderr)
+        return 2
+    if args.command == "live" and args.bootstrap and not args.partitions:
+        print("--bootstrap needs --partitions", file=sys.stderr)
+        return 2
     spark = build_session()
     if args.command == "report":
         if args.day and args.name != "failure_ranking":
@@ -95,10 +150,15 @@ def main(argv: list[str] | None = None) -> int:
         df.write.mode("errorifexists").parquet(args.out)
     elif args.command == "backfill":
         backfill.topup_backfill_job(spark, args.data, args.out)
+    elif args.command == "live":
+        _run_live(spark, args)
+    elif args.command == "replay":
+        lines = scan_log_files(spark, args.files)
+        if args.bootstrap:
+            publish_to_kafka(lines, args.topic, {"kafka.bootstrap.servers": args.bootstrap})
+        else:
+            land_lines(lines, args.landed, args.topic)
     else:
-        from topup_analytics.plans import streams
-        from topup_analytics.streaming.source import LogSource
-
         if args.bootstrap:
             source = LogSource(
                 kafka_options={"kafka.bootstrap.servers": args.bootstrap, "subscribe": args.topic},
