@@ -223,6 +223,7 @@ def test_language_is_learned(spark, docs, empty):
     assert [found[i].lang_pred for i in (900, 901)] == ["und", "und"] and found[900].score == 0
     assert language.keep_known_languages(frame).count() == 400
     assert language.keep_known_languages(empty).count() == 0
+    assert language.predict_languages(empty, language.train_language_model(empty)).count() == 0
 
 
 def test_texts_in_several_languages_or_without_labels_are_kept(spark):
@@ -235,6 +236,48 @@ def test_texts_in_several_languages_or_without_labels_are_kept(spark):
     assert {r.doc_id for r in language.keep_known_languages(unlabelled).collect()} == {*range(90), 900, 901}
 
 
+def test_every_position_of_a_text_is_labelled_once():
+    texts = ["x", "é" * 56, "Ab " * 200, "हिन्दी " * 40]
+    for text in texts:
+        windows = language.text_windows(text)
+        data = text.lower().encode()
+        assert windows[:, language.CONTEXT : -language.CONTEXT].tobytes().rstrip(b"\0") == data
+        if len(windows) > 1:
+            assert (windows[1:, : language.CONTEXT] == windows[:-1, -2 * language.CONTEXT : -language.CONTEXT]).all()
+
+
+def test_vowel_signs_tell_languages_of_one_script_apart(spark):
+    """Made-up words of one consonant skeleton; only combining vowel signs differ."""
+    rng = random.Random(3)
+    made = {"aa": ["कि", "ति", "मि", "रि"], "bb": ["कु", "तु", "मु", "रु"]}
+    rows = [(i, " ".join(rng.choices(made[lang], k=rng.randint(3, 40))), lang, "s", None) for i in range(300) for lang in [["aa", "bb"][i % 2]]]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    model = language.train_language_model(frame.filter("doc_id < 200"))
+    assert [lang for lang, _ in model.predict([row[1] for row in rows[200:]])] == [row[2] for row in rows[200:]]
+
+
+def test_network_gradients_equal_finite_differences():
+    rng = np.random.default_rng(2)
+    windows, labels = rng.integers(0, 200, (6, 9)).astype(np.uint8), np.array([0, 1, 2, 0, 1, 2])
+    counted = language._LETTER_BYTES[windows]
+    tagger = language.ByteTagger(3, hidden=4)
+    tagger.weights = {name: value.astype(np.float64) for name, value in tagger.weights.items()}
+
+    def loss() -> float:
+        grid = windows.T
+        found = tagger._probabilities(tagger._read("ahead", grid), tagger._read("back", grid))
+        return float(-(np.log(found[:, np.arange(6), labels]) * counted.T).sum() / counted.sum())
+
+    for name, learned in tagger._gradients(windows, counted, labels).items():
+        at = np.unravel_index(np.abs(learned).argmax(), learned.shape)
+        own = tagger.weights[name]
+        own[at] += 1e-2
+        above = loss()
+        own[at] -= 2e-2
+        assert (above - loss()) / 2e-2 == pytest.approx(learned[at], rel=0.02, abs=1e-4)
+        own[at] += 1e-2
+
+
 def test_text_scores(docs, empty):
     found = language_model.score_texts(docs, mixing.F.col("doc_id") % 5 != 0).collect()
     words = {r.doc_id: [*re.findall(r"[^\x20\x09-\x0D]+", r.text or ""), None] for r in docs.collect()}

@@ -1,19 +1,22 @@
 """Language of whole texts, from a recurrent network over bytes trained on labelled documents.
 
-The network reads each word (a run of letters, in small letters, at most 16 at a
-time) in both directions and labels every byte. A document's probabilities are
-the mean over all its letters' bytes. A word's labels do not depend on its
-neighbours, so each distinct word is read once and remembered.
+The network reads a text's bytes (in small letters) in both directions and labels
+every position. Long texts are read in windows that overlap, so that each position
+has its neighbours in view and is labelled once. A document's probabilities are
+the mean over the bytes of its letters. Beside the labelled languages the network
+knows one more label, for writing unlike any of them; it learns that from training
+windows whose letters are swapped for others.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topup_analytics.llm.gru import ByteTagger
@@ -21,18 +24,38 @@ from topup_analytics.llm.storage import read_table
 
 UNKNOWN = "und"
 
-# Labelled documents of each language that the network learns from, and words from each of them.
-TRAINING_DOCUMENTS = 600
-TRAINING_WORDS = 24
+# Windows of each language that the network learns from, drawn from all labelled texts.
+TRAINING_WINDOWS = 3000
 
-# Distinct words that a worker remembers before it starts over.
-KEPT_WORDS = 1_000_000
+# Bytes that a window labels, and bytes on either side that it only reads.
+WINDOW, CONTEXT = 112, 8
 
-# A pair of bytes is usual in a language if it makes up this share of all pairs in its words.
-USUAL_PAIR = 1e-5
+# Windows that are read together.
+_TOGETHER = 512
 
-_letters = re.compile(r"[^\W\d_]{1,16}").findall
-_no_letters = re.compile(r"[\W\d_]+")
+_letter = re.compile(r"[^\W\d_]").search
+# Bytes of letters: a to z, and all of other scripts.
+_LETTER_BYTES = np.array([97 <= b <= 122 or b >= 128 for b in range(256)])
+
+
+def text_windows(text: str) -> np.ndarray:
+    """All bytes of a text in small letters, one window a row."""
+    data = np.frombuffer(text.lower().encode(), np.uint8)
+    rows = -(-len(data) // WINDOW)
+    padded = np.zeros(rows * WINDOW + 2 * CONTEXT, np.uint8)
+    padded[CONTEXT : CONTEXT + len(data)] = data
+    return np.lib.stride_tricks.sliding_window_view(padded, WINDOW + 2 * CONTEXT)[::WINDOW]
+
+
+def _strange(windows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Windows in which each letter byte stands for another one, of the same or of another script."""
+    found = np.empty_like(windows)
+    for i, own in enumerate(windows):
+        swap = np.arange(256, dtype=np.uint8)
+        swap[97:123] = rng.permutation(np.arange(97, 123)) if i % 2 else rng.integers(128, 256, 26)
+        swap[128:] = rng.integers(128, 256, 128)
+        found[i] = swap[own]
+    return found
 
 
 class LanguageModel:
@@ -40,64 +63,72 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], tagger: ByteTagger | None):
         self.languages, self._tagger = languages, tagger
-        self._forget()
-
-    def _forget(self) -> None:
-        self._row: dict[str, int] = {}
-        self._sums = np.zeros((1024, len(self.languages)), np.float32)
-
-    def _learn(self, words: list[str]) -> None:
-        words.sort(key=len)
-        need = len(self._row) + len(words)
-        if need > len(self._sums):
-            self._sums = np.concatenate([self._sums, np.zeros((need, len(self.languages)), np.float32)])
-        for at in range(0, len(words), 2048):
-            some, first = words[at : at + 2048], len(self._row)
-            self._sums[first : first + len(some)] = self._tagger.probabilities([w.encode() for w in some])
-            self._row.update(zip(some, range(first, first + len(some))))
-
-    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """A language and its probability for each text; ``und`` and 0 without letters."""
-        if not self.languages:
-            return [(UNKNOWN, 0.0)] * len(texts)
-        cut = [_letters((text or "").lower()) for text in texts]
-        words = set().union(*cut)
-        if len(self._row) + len(words) > KEPT_WORDS:
-            self._forget()
-        self._learn(list(words.difference(self._row)))
-        found = []
-        for words in cut:
-            pooled = self._sums[list(map(self._row.__getitem__, words))].sum(axis=0, dtype=np.float64) if words else 0
-            best = int(np.argmax(pooled))
-            found.append((self.languages[best], float(pooled[best] / pooled.sum())) if words else (UNKNOWN, 0.0))
-        return found
-
-
-def train_language_model(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, words: int = TRAINING_WORDS) -> LanguageModel:
-    """Learn from ``docs(doc_id, text, lang)``; rows without a language teach nothing.
-
-    About ``documents`` rows of each language are drawn by a hash of their text,
-    and up to ``words`` words spread over each whole text.
+
+    def shares(self, texts: Sequence[str | None]) -> np.ndarray:
+        """For each text the mean probability of every language, then of none; zeros without letters."""
+        sums = np.zeros((len(texts), len(self.languages) + 1))
+        waiting, owners, count = [], [], 0
+
+        def read() -> None:
+            windows, rows = np.concatenate(waiting), np.concatenate(owners)
+            for at in range(0, len(rows), _TOGETHER):
+                some = windows[at : at + _TOGETHER]
+                counted = _LETTER_BYTES[some]
+                counted[:, :CONTEXT] = counted[:, -CONTEXT:] = False
+                np.add.at(sums, rows[at : at + _TOGETHER], self._tagger.pooled(some, counted))
+
+        for i, text in enumerate(texts if self.languages else []):
+            if text and _letter(text):
+                waiting.append(text_windows(text))
+                owners.append(np.full(len(waiting[-1]), i))
+                count += len(waiting[-1])
+                if count >= _TOGETHER:
+                    read()
+                    waiting, owners, count = [], [], 0
+        if waiting:
+            read()
+        return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
+
+    def predict(self, texts: Sequence[str | None]) -> list[tuple[str, float]]:
+        """The likeliest language of each text and its probability among them; ``und`` and 0 without letters."""
+        known = self.shares(texts)[:, :-1]
+        return [(self.languages[int(own.argmax())], float(own.max() / own.sum())) if own.any() else (UNKNOWN, 0.0) for own in known]
+
+
+def train_language_model(docs: DataFrame, windows: int = TRAINING_WINDOWS) -> LanguageModel:
+    """Learn from ``docs(text, lang)``; rows without a language or letters teach nothing.
+
+    About ``windows`` windows of each language are drawn from all its texts, every
+    window with the same chance.
     """
-    labelled = docs.filter("lang is not null and text is not null").select("lang", "text")
-    counts = {lang: n for lang, n in labelled.groupBy("lang").count().collect()}
-    if not counts:
+    labelled = docs.filter("lang is not null and text rlike '\\\\p{L}'").select("lang", "text")
+    totals = labelled.groupBy("lang").agg(F.sum(F.ceil(F.octet_length("text") / WINDOW)).alias("n")).collect()
+    if not totals:
         return LanguageModel([], None)
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, documents / n)])
-    draw = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1 << 40)) / float(1 << 40)
+    share = {row.lang: windows / row.n for row in totals}
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cut = [_letters(text.lower()) for text in batch.column(1).to_pylist()]
-            spread = [some[:: max(1, -(-len(some) // words))] for some in cut]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spread, pa.list_(pa.string()))], ["lang", "words"])
-
-    drawn = labelled.filter(draw < share[F.col("lang")]).mapInArrow(pick, "lang string, words array<string>").collect()
-    languages = sorted(counts)
-    pairs = sorted((word, languages.index(lang)) for lang, some in drawn for word in some)
-    tagger = ByteTagger(len(languages))
-    if pairs:
-        tagger.train([w.encode() for w, _ in pairs], np.array([label for _, label in pairs]))
+            langs, drawn = [], []
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                data = text.encode()
+                rng = np.random.default_rng(zlib.crc32(data))
+                if (picked := rng.random(-(-len(data) // WINDOW)) < share[lang]).any():
+                    own = text_windows(text)
+                    own = own[np.flatnonzero(picked[: len(own)])]
+                    drawn += [row.tobytes() for row in own]
+                    langs += [lang] * len(own)
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(drawn, pa.binary())], ["lang", "window"])
+
+    rows = sorted((lang, bytes(window)) for lang, window in labelled.mapInArrow(draw, "lang string, window binary").collect())
+    languages = sorted(share)
+    own = np.frombuffer(b"".join(window for _, window in rows), np.uint8).reshape(len(rows), WINDOW + 2 * CONTEXT)
+    labels = np.array([languages.index(lang) for lang, _ in rows])
+    rng = np.random.default_rng(7)
+    strange = _strange(own[rng.permutation(len(own))[: max(windows, len(own) // len(languages))]], rng)
+    own, labels = np.concatenate([own, strange]), np.concatenate([labels, np.full(len(strange), len(languages))])
+    tagger = ByteTagger(len(languages) + 1)
+    tagger.train(own, _LETTER_BYTES[own], labels, passes=max(2, 25_000 // len(own)))
     return LanguageModel(languages, tagger)
 
 
@@ -120,47 +151,25 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def _letter_pairs(text: str | None) -> np.ndarray:
-    """Neighbouring bytes in a text's words, each word with a space at either end; none without letters."""
-    words = _no_letters.sub(" ", (text or "").lower()).strip()
-    data = np.frombuffer(f" {words} ".encode() if words else b"", np.uint8).astype(np.int64)
-    return data[:-1] * 256 + data[1:]
-
-
-def common_letter_pairs(docs: DataFrame) -> np.ndarray:
-    """Whether each pair of bytes is usual in the words of a language of ``docs(text, lang)``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for text, lang in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                np.add.at(sums.setdefault(lang, np.zeros(1 << 16, np.int64)), _letter_pairs(text), 1)
-        for lang, own in sums.items():
-            pairs = np.flatnonzero(own)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(pairs), pa.string()), pa.array(pairs), pa.array(own[pairs])], ["lang", "pair", "n"])
-
-    labelled = docs.filter("lang is not null and text is not null").select("text", "lang")
-    counts = labelled.mapInArrow(count, "lang string, pair long, n long").groupBy("lang", "pair").agg(F.sum("n").alias("n"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
-    usual = np.zeros(1 << 16, bool)
-    usual[[row.pair for row in counts.select("pair", share.alias("share")).filter(F.col("share") >= USUAL_PAIR).select("pair").distinct().collect()]] = True
-    return usual
-
-
-def keep_known_languages(docs: DataFrame, min_share: float = 0.5) -> DataFrame:
+def keep_known_languages(docs: DataFrame, min_share: float = 0.05) -> DataFrame:
     """``docs`` without the texts that have no letters or are unlike every language of the labelled ones.
 
-    A text stays if ``min_share`` of its letter pairs are usual in some language, so
-    one in several languages does too. Without labels every text with letters stays.
+    A text stays if the network finds ``min_share`` of it in labelled languages, so one
+    in several languages does too. Without labels every text with letters stays.
     """
-    usual = common_letter_pairs(docs)
-    if not usual.any():
-        usual[:] = True
+    model = train_language_model(docs)
 
     @F.arrow_udf("boolean")
-    def known(texts: pa.Array) -> pa.Array:
-        pairs = map(_letter_pairs, texts.to_pylist())
-        return pa.array([len(own) > 0 and bool(usual[own].mean() >= min_share) for own in pairs], pa.bool_())
+    def known(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            found = []
+            for i in range(0, len(batch), 500):
+                texts = batch.slice(i, 500).to_pylist()
+                if model.languages:
+                    found += (model.shares(texts)[:, :-1].sum(axis=1) >= min_share).tolist()
+                else:
+                    found += [bool(text and _letter(text)) for text in texts]
+            yield pa.array(found, pa.bool_())
 
     return docs.filter(known("text"))
 
