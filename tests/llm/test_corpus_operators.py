@@ -9,6 +9,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -323,6 +324,36 @@ def test_page_blocks_of_broken_markup():
     assert page_blocks("") == [] and page_blocks("<p>") == []
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<div>x", "<script ", "<a \"", "<!", "<p class='", "</", "<div class=a><p>x</span>"])
+def test_a_megabyte_of_broken_markup_is_read_in_linear_time(piece):
+    """Made-up pages of one broken piece over and over."""
+    started = time.process_time()
+    found = page_blocks("<nav>menu</nav>" + piece * (1_000_000 // len(piece)))
+    assert found[0] == (("nav",), "menu") and time.process_time() - started < 8
+    if "x" in piece:
+        assert "".join(text for _, text in found[1:]) == "x" * (1_000_000 // len(piece))
+
+
+def test_words_tell_comments_from_the_article_in_neutral_markup(spark):
+    """Made-up pages whose comments differ from the article by a few of their many words only."""
+    rng = random.Random(5)
+
+    def text(own: list[str]) -> str:
+        words = [f"w{rng.randrange(60)}" for _ in range(80)] + own * 6
+        rng.shuffle(words)
+        return " ".join(words)
+
+    def blocks() -> list:
+        kinds = [rng.random() < 0.5 for _ in range(8)]
+        return [[(("body", "div"), text(["thus", "hence"] if main else ["lol", "thx"])) for main in kinds], kinds]
+
+    labeller = main_text.BlockLabeller()
+    labeller.train([blocks() for _ in range(200)], passes=8)
+    tested = [blocks() for _ in range(50)]
+    found = labeller.main_blocks([page for page, _ in tested])
+    assert np.mean([own.tolist() == kinds for own, (_, kinds) in zip(found, tested)]) > 0.9
+
+
 def test_main_text(spark):
     texts = _texts(240)
     page = "<html><body><nav><ul><li>{0}</li></ul></nav><div class='ad'>{1}</div><article><h1>{1}</h1><p>{2}<p>{3}</article><footer>{0}</footer>"

@@ -11,8 +11,10 @@ such side parts count as main text.
 
 from __future__ import annotations
 
+import itertools
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -29,7 +31,7 @@ TRAINING_PAGES = 400
 
 HIDDEN = 16
 PATH_NAMES, WORDS = 1024, 1024  # hash buckets
-READ_WORDS = 12  # words of a block that are looked at, spread over all of it
+_TOGETHER = 1 << 17  # names and words whose weights are added up at a time
 
 _MAIN = frozenset(["article", "main", ".main", ".article", ".content", ".post"])
 _SIDE_ELEMENTS = frozenset("nav header footer aside form menu button dialog head".split())
@@ -70,7 +72,6 @@ class BlockLabeller:
             # What names, words and length add to the input, forget and output gates and the candidate.
             self.weights[f"{side}_input"] = normal(PATH_NAMES + WORDS + 2, 4 * HIDDEN)
             self.weights[f"{side}_state"] = normal(HIDDEN, 4 * HIDDEN)
-        self._paths: dict[tuple[str, ...], np.ndarray] = {}
         self.trained = False
 
     def features(self, blocks: Sequence[tuple[tuple[str, ...], str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,12 +80,26 @@ class BlockLabeller:
         for i, (path, text) in enumerate(blocks):
             names = [_bucket(n, PATH_NAMES) for n in path]
             words = text.split(" ")
-            some = [PATH_NAMES + _bucket(w, WORDS) for w in words[:: -(-len(words) // READ_WORDS)]]
+            some = [PATH_NAMES + zlib.crc32(w.encode()) % WORDS for w in words]
+            weights = [0.3 / len(words)] * len(words)
+            if len(some) > WORDS:
+                counts = Counter(some)
+                some, weights = list(counts), [0.3 * n / len(words) for n in counts.values()]
             columns += [*names, *some, PATH_NAMES + WORDS, PATH_NAMES + WORDS + 1]
-            values += [1.0] * len(names) + [0.3 / len(some)] * len(some) + [np.log1p(len(words)) / 4, float(text[-1] in ".!?")]
+            values += [1.0] * len(names) + weights + [np.log1p(len(words)) / 4, float(text[-1] in ".!?")]
             rows += [i] * (len(names) + len(some) + 2)
         return np.array(rows, np.int64), np.array(columns, np.int64), np.array(values, np.float32)
 
+    def _inputs(self, side: str, columns: np.ndarray, values: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """What each block adds to the gates; its features start at ``first``."""
+        found = np.empty((len(first), 4 * HIDDEN), np.float32)
+        cuts = np.unique([*np.searchsorted(first, np.arange(0, len(columns), _TOGETHER)), len(first)])
+        ends = np.append(first, len(columns))
+        for a, b in itertools.pairwise(cuts):
+            some = slice(ends[a], ends[b])
+            found[a:b] = np.add.reduceat(self.weights[f"{side}_input"][columns[some]] * values[some, None], first[a:b] - ends[a])
+        return found
+
     def _read(self, side: str, inputs: np.ndarray, inside: np.ndarray, trace: list | None = None) -> np.ndarray:
         h = c = np.zeros((inputs.shape[1], HIDDEN), np.float32)
         states, turn = np.zeros((*inputs.shape[:2], HIDDEN), np.float32), self.weights[f"{side}_state"]
@@ -113,7 +128,7 @@ class BlockLabeller:
         states = {}
         for side in ("ahead", "back"):
             inputs = np.zeros((inside.size, 4 * HIDDEN), np.float32)
-            inputs[place[first]] = np.add.reduceat(self.weights[f"{side}_input"][columns] * values[:, None], first)
+            inputs[place[first]] = self._inputs(side, columns, values, first)
             states[side] = self._read(side, inputs.reshape(*inside.shape, -1), inside, traces and traces[side])
         both = np.concatenate([states["ahead"], states["back"]], axis=2)
         main = 0.5 * np.tanh(0.5 * (both @ self.weights["out"] + self.weights["bias"])) + 0.5

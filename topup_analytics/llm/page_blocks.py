@@ -7,9 +7,10 @@ from html import unescape
 
 # Elements whose content is no text of the page.
 _SILENT = "script|style|title|template|noscript|iframe|textarea|svg|select|object"
+# What starts like a tag always matches, to its ">", the next "<" or the end, so broken markup is read once as well.
 _PIECES = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<""",
+    rf"<!--.*?(?:-->|\Z)|<({_SILENT})\b[^>]*+(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"""|<(/?)([a-zA-Z][a-zA-Z0-9-]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)(?:["'][^<>]*+)?+>?|<[!?/][^>]*+>?|[^<]+|<""",
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -20,6 +21,9 @@ _EMPTY = frozenset("area base br col embed hr img input link meta param source t
 # An open element of these kinds ends where another one of the same kind starts.
 _SIBLINGS = frozenset("p li dt dd tr td th option".split())
 
+# An element that would lie deeper takes the place of the innermost one, as in browsers; its text stays.
+DEPTH = 64
+
 
 def page_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """Path and text of every block in page order, white space made single and references decoded.
@@ -27,14 +31,15 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     A path names the elements around the block from the outermost, each followed
     by the words of its class, id and role.
     """
-    found, parts, stack = [], [], []
-    path: tuple[str, ...] = ()
+    found, parts = [], []
+    # Open elements, each with the path down to it.
+    stack: list[tuple[str, tuple[str, ...]]] = [("", ())]
 
     def end_block() -> None:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                found.append((path, text))
+                found.append((stack[-1][1], text))
             parts.clear()
 
     for piece in _PIECES.finditer(html):
@@ -51,15 +56,14 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         end_block()
         if piece[2]:
-            for i in range(len(stack) - 1, -1, -1):
+            for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == name:
                     del stack[i:]
                     break
         elif name not in _EMPTY:
-            if name in _SIBLINGS and stack and stack[-1][0] == name:
+            if (name in _SIBLINGS and stack[-1][0] == name) or len(stack) > DEPTH:
                 stack.pop()
             names = " ".join("".join(m) for m in _NAMES.findall(piece[4])).lower().split() if piece[4] else []
-            stack.append((name, tuple("." + n for n in names)))
-        path = tuple(x for element, names in stack for x in (element, *names))
+            stack.append((name, (*stack[-1][1], name, *("." + n for n in names))))
     end_block()
     return found
