@@ -364,6 +364,15 @@ def test_main_text(spark):
     assert [found[i] for i in (60, 61, 62)] == [[], [], []]
 
 
+def test_main_text_keeps_repeated_rows_and_clashing_columns(spark):
+    html = "<nav>menu</nav><article><p>One.</p></article>"
+    pages = spark.createDataFrame([(1, html, "b", 7), (1, html, "b", 7), (None, None, None, None)], "page_id long, html string, blocks string, page int")
+    found = main_text.extract_main_text(pages, main_text.BlockLabeller()).collect()
+    assert sorted((r.page.page_id or 0, r.page.blocks or "", r.page.page or 0, r.blocks) for r in found) == [(0, "", 0, []), *[(1, "b", 7, ["One."])] * 2]
+    none = pages.limit(0)
+    assert main_text.extract_main_text(none, main_text.train_block_labeller(none)).count() == 0
+
+
 def test_main_text_of_pages_without_article_elements(spark):
     texts = _texts(240)
     page = "<html><body><nav><ul><li>{0}</li></ul></nav><div class='ad'>{1}</div><div class='%s'><h1>{1}</h1><p>{2}<p>{3}</div><footer>{0}</footer>"
