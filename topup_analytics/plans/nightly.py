@@ -60,15 +60,24 @@ class NightlyTotals:
                                           "added_orders", *_MEASURES)
 
 
+def by_arrival_date(log: DataFrame, path: str) -> DataFrame:
+    """Store ``log`` at ``path`` in one folder per UTC arrival date, read back with ``night``, the days since 1970."""
+    day = F.floor(F.unix_micros("arrival_ts") / F.lit(86_400_000_000))
+    dated = log.where(F.col("arrival_ts").isNotNull()).withColumn("night", day)
+    dated.hint("rebalance", "night").write.partitionBy("night").parquet(path)
+    return log.sparkSession.read.schema(dated.schema).parquet(path)
+
+
 def topup_nightly_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every night of the log in order of arrival date (UTC)."""
-    log = tables.topic_records(spark, data_dir)
+    """Run every night of the log in order of arrival date (UTC).
+
+    The log is first stored by arrival date, so each night reads its own records only.
+    """
     dimension = dimension_from(spark, data_dir, snapshot=True)
     nightly = NightlyTotals(spark, new_run_dir(spark, "nightly"))
-    day = F.floor(F.unix_micros("arrival_ts") / F.lit(86_400_000_000))
+    arrivals = by_arrival_date(tables.topic_records(spark, data_dir), new_run_dir(spark, "arrivals"))
     # One row per calendar day.
-    for night in sorted(row.night for row in log.select(day.alias("night")).distinct().collect() if row.night is not None):
+    for night in sorted(row.night for row in arrivals.select("night").distinct().collect()):
         start = dt.datetime.fromtimestamp(night * 86_400, dt.timezone.utc)
-        arrived = (F.col("arrival_ts") >= start) & (F.col("arrival_ts") < start + dt.timedelta(days=1))
-        nightly.run(log.where(arrived), dimension, f"{start:%Y%m%d}")
+        nightly.run(arrivals.where(F.col("night") == night).drop("night"), dimension, f"{start:%Y%m%d}")
     return nightly.published()
