@@ -6,6 +6,7 @@ import os
 
 from topup_analytics.operators import facts as fact_ops
 from topup_analytics.operators import reports
+from topup_analytics.operators.classify import classify_records, kept_records
 from topup_analytics.plans import backfill, batch, diagnostics
 from topup_analytics.sources import tables
 from topup_analytics.sources.dictionary import load_dimension
@@ -32,6 +33,13 @@ def test_one_json_parse_and_pruned_scan(spark, data_root):
     assert "ReadSchema: struct<value:string>" in daily or "struct<value:string>" in daily
 
 
+def test_each_time_of_a_record_is_checked_once(spark, data_root):
+    records = tables.topic_records(spark, os.path.join(data_root, "sf0.001"))
+    kept = fact_ops.with_latency(fact_ops.with_outcomes(kept_records(classify_records(records))))
+    # The request's milliseconds and minute, and the notification's milliseconds.
+    assert _optimized(kept).count("gettimestamp(") == 3
+
+
 def test_dictionary_join_is_broadcast_and_aggregation_partial(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     plan = _plan(batch.hourly_province_failures_job(spark, data_dir))
@@ -60,7 +68,6 @@ def test_landed_facts_prune_by_day(spark, data_root, tmp_path):
 
 def test_large_dictionary_joins_salted(spark, data_root):
     from topup_analytics.operators import facts as ops
-    from topup_analytics.operators.classify import classify_records, kept_records
 
     data_dir = os.path.join(data_root, "sf0.001")
     kept = kept_records(classify_records(tables.topic_records(spark, data_dir)))

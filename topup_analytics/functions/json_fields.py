@@ -35,21 +35,24 @@ _JSON_OPTIONS = {
 }
 
 # JSON whitespace around a document.
-_JSON_SPACE = "[\\t\\n\\r ]*"
+_JSON_SPACE = "\t\n\r "
 
 
 def _document(value: Column) -> tuple[Column, Column]:
     """The parsed array of the JSON document and the mark, and whether the text is shaped like one object."""
-    text = F.regexp_replace(value, "^\ufeff", "")
+    text = F.when(value.startswith("\ufeff"), F.substring(value, 2, 2**31 - 1)).otherwise(value)
     doc = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_MARK}":1}}]')), _JSON_SCHEMA, _JSON_OPTIONS)
-    shape = text.rlike("^" + _JSON_SPACE + "\\{") & text.rlike("\\}" + _JSON_SPACE + "\\z")
-    return doc, shape
+    bare = F.btrim(text, F.lit(_JSON_SPACE))
+    return doc, bare.startswith("{") & bare.endswith("}")
 
 
-def _fields(doc: Column, shape: Column) -> Column:
-    parsed = F.coalesce((F.size(doc) == 2) & (F.get(doc, F.lit(1))[_MARK] == 1) & shape, F.lit(False))
-    fields = [F.when(parsed, F.get(doc, F.lit(0))[member]).alias(name) for name, member in LOG_FIELDS]
-    return F.struct(parsed.alias("parsed"), *fields)
+def _object(doc: Column, shape: Column) -> Column:
+    """The document's members if it is a single object, else null."""
+    return F.when((F.size(doc) == 2) & (F.get(doc, F.lit(1))[_MARK] == 1) & shape, F.get(doc, F.lit(0)))
+
+
+def _fields(line: Column) -> Column:
+    return F.struct(line.isNotNull().alias("parsed"), *[line[member].alias(name) for name, member in LOG_FIELDS])
 
 
 def log_fields_struct(value: Column) -> Column:
@@ -60,7 +63,7 @@ def log_fields_struct(value: Column) -> Column:
     and bare literals are not objects; their fields are all null. ``{}`` is an object
     whose fields are all null.
     """
-    return _fields(*_document(value))
+    return _fields(_object(*_document(value)))
 
 
 def with_log_fields(df, value_col: str = "value"):
@@ -73,5 +76,5 @@ def with_log_fields(df, value_col: str = "value"):
     """
     doc, shape = _document(F.col(value_col))
     staged = df.select("*", doc.alias("_doc"), shape.alias("_shape"))
-    unpacked = staged.select("*", F.inline(F.array(_fields(F.col("_doc"), F.col("_shape")))))
-    return unpacked.drop("_doc", "_shape")
+    lines = staged.select(*df.columns, _object(F.col("_doc"), F.col("_shape")).alias("_line"))
+    return lines.select("*", F.inline(F.array(_fields(F.col("_line"))))).drop("_line")

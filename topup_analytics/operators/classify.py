@@ -61,12 +61,18 @@ def classify_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     ``request_ms``, ``notify_ms`` (epoch milliseconds or null), ``fee_value``
     (double or null) and ``outcome``. No row is dropped.
     """
-    df = with_log_fields(records, value_col)
     success = F.col("business_result") == F.lit(OK_CODE)
-    request_ms = epoch_millis(F.substring("request_id", 1, 17))
-    notify_ms = epoch_millis(F.col("notify_time"))
-    fee_value = finite_decimal(F.col("charge_fee"))
-    request_ok = F.when(success, request_ms.isNotNull()).otherwise(minute_is_valid(F.col("request_id")))
+    derived = F.struct(
+        F.coalesce(success, F.lit(False)).cast("int").alias("is_success"),
+        epoch_millis(F.substring("request_id", 1, 17)).alias("request_ms"),
+        epoch_millis(F.col("notify_time")).alias("notify_ms"),
+        finite_decimal(F.col("charge_fee")).alias("fee_value"),
+        minute_is_valid(F.col("request_id")).alias("_minute_ok"),
+    )
+    # As with the parsed fields, filters on the outcome never copy what comes out of a generator. Each time and fee
+    # is checked once, and the compiled code stays small enough for the JVM to optimise it.
+    df = with_log_fields(records, value_col).select("*", F.inline(F.array(derived)))
+    request_ok = F.when(success, F.col("request_ms").isNotNull()).otherwise(F.col("_minute_ok"))
     outcome = (
         F.when(~F.col("parsed"), F.lit("malformed_json"))
         .when(F.col("service_name").isNull(), F.lit("missing_service"))
@@ -79,17 +85,7 @@ def classify_records(records: DataFrame, value_col: str = "value") -> DataFrame:
         .when(success & F.col("notify_ms").isNull(), F.lit("bad_notify_time"))
         .otherwise(F.lit(KEPT))
     )
-    return (
-        df.withColumns(
-            {
-                "is_success": F.coalesce(success, F.lit(False)).cast("int"),
-                "request_ms": request_ms,
-                "notify_ms": notify_ms,
-                "fee_value": fee_value,
-            }
-        )
-        .withColumn("outcome", outcome)
-    )
+    return df.withColumn("outcome", outcome).drop("_minute_ok")
 
 
 def kept_records(classified: DataFrame) -> DataFrame:
