@@ -15,6 +15,7 @@ from topup_analytics.operators.classify import classify_records, kept_records
 from topup_analytics.plans import backfill, streams
 from topup_analytics.sources import tables
 from topup_analytics.sources.dictionary import load_dimension
+from topup_analytics.streaming.per_batch import BatchReportHandler
 from topup_analytics.streaming.source import LogSource
 
 # Invented extra records: a null value, a broken line, a re-sent order and a late order.
@@ -192,3 +193,17 @@ def test_file_stream_equals_backfill(spark, tmp_path):
     assert lines.count() == 2 + 3 + 4 + 3 * 2
     assert lines.where(F.col("line").startswith("\ufeff")).count() == 1
     assert _rows(got, 1) == _rows(backfill.backfill_daily_kpis(lines), 1)
+
+
+def test_batch_with_one_output_is_not_cached(spark, data_root):
+    class Table:
+        def replace_batch(self, rows, batch_id):
+            self.plan, self.rows = rows._jdf.queryExecution().optimizedPlan().toString(), rows.count()
+
+    dimension = load_dimension(spark, tables.province_lines(spark, os.path.join(data_root, "sf0.001")))
+    records = tables.topic_records(spark, os.path.join(data_root, "sf0.001"))
+    one, two = Table(), Table()
+    BatchReportHandler(dimension, {"minute_volume": one})(records, 0)
+    BatchReportHandler(dimension, {"minute_volume": two, "hourly_volume": Table()})(records, 0)
+    assert "InMemoryRelation" not in one.plan and "InMemoryRelation" in two.plan
+    assert one.rows == two.rows > 0

@@ -80,6 +80,10 @@ class BatchReportHandler:
         self.progress = progress
         self.intake = intake
 
+    def _outputs(self) -> int:
+        """How many tables a batch is written to, each in one pass over the batch."""
+        return len(self.report_tables) + sum(table is not None for table in (self.rejects, self.progress, self.intake))
+
     def _needed(self, records: DataFrame) -> DataFrame:
         """The record keys and what the reports need; the raw text of rejected records only."""
         if not self.report_tables and self.rejects is None:
@@ -93,8 +97,12 @@ class BatchReportHandler:
         return classified.select(*columns)
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
+        needed = self._needed(records)
+        if self._outputs() == 1:
+            self.write(needed, batch_id)
+            return
         # The batch is read from the source once; every output below reuses it.
-        needed = self._needed(records).persist()
+        needed.persist()
         try:
             self.write(needed, batch_id)
         finally:
