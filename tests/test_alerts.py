@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from topup_analytics.operators.reports import failure_alerts
+from topup_analytics.operators.reports import failure_alerts, task_hour_counts
 from topup_analytics.plans import streams
 from topup_analytics.sources.dictionary import load_dimension
 from topup_analytics.streaming.source import LogSource
@@ -45,6 +45,12 @@ def test_flags(spark):
     assert failure_alerts(facts.limit(0)).count() == 0
 
 
+def test_orders_are_counted_before_they_are_spread(spark):
+    facts = spark.range(0, 50_000, 1, 2).selectExpr("'2026030100' AS hour_key", "'North' AS province", "CAST(id % 2 AS int) AS is_success")
+    assert [tuple(r) for r in task_hour_counts(facts).collect()] == [("2026030100", "North", 25_000, 12_500)] * 2
+    assert _rows(failure_alerts(facts)) == {("2026030100", "North"): (50_000, 25_000, 0, 0, False)}
+
+
 @pytest.mark.parametrize("late_first", [False, True])
 def test_late_orders_correct_the_hours_after_them(spark, tmp_path, late_first):
     def line(hour: str, province: str, success: int) -> str:

@@ -11,8 +11,10 @@ of provinces (per day for the daily rankings), never the facts themselves.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -172,6 +174,26 @@ def day_updates(facts: DataFrame) -> DataFrame:
 ALERT_BASE_HOURS = 24
 
 
+def task_hour_counts(facts: DataFrame) -> DataFrame:
+    """Orders and successes per hour and province within each task; a key comes once from every task that has it.
+
+    Unlike a grouping, this needs no shuffle and may come before the one aggregation of a stream.
+    A task holds one row per key, which the calendar and the province list bound.
+    """
+
+    def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, total = ["hour_key", "province"], None
+        for part in parts:
+            if len(part):
+                counts = part.groupby(keys, dropna=False, as_index=False).agg(orders=("is_success", "size"), successes=("is_success", "sum"))
+                total = counts if total is None else pd.concat([total, counts]).groupby(keys, dropna=False, as_index=False).sum()
+        if total is not None:
+            yield total
+
+    columns = "hour_key string, province string, orders long, successes long"
+    return facts.select("hour_key", "province", "is_success").mapInPandas(count, columns)
+
+
 def failure_alerts(facts: DataFrame, min_failures: int = 5, factor: float = 2) -> DataFrame:
     """Per hour and province, orders and failures beside those of the 24 hours before, and whether they are alarming.
 
@@ -179,20 +201,21 @@ def failure_alerts(facts: DataFrame, min_failures: int = 5, factor: float = 2) -
     ``factor`` times that of the 24 hours before, which must have orders. Every order
     counts in its own hour and in the base of the 24 hours after it, so one sum per key
     holds everything. As a stream, a late order therefore corrects all hours it touches,
-    whatever came before. Rates are compared as products of whole numbers.
+    whatever came before. Rates are compared as products of whole numbers. Orders are
+    counted within each task first, so counts are spread over the hours and not every order.
     """
-    hour, failed = hour_key_number(F.col("hour_key")), F.lit(1) - F.col("is_success")
+    hour, failed = hour_key_number(F.col("hour_key")), F.col("orders") - F.col("successes")
     after = F.explode(F.sequence(F.lit(0), F.lit(ALERT_BASE_HOURS))).alias("after")
-    spread = facts.select("province", hour.alias("hour"), failed.alias("failed"), after)
+    spread = task_hour_counts(facts).select("province", hour.alias("hour"), "orders", failed.alias("failed"), after)
     own = F.col("after") == 0
 
     def total(value: Column, where: Column, name: str) -> Column:
         return F.sum(F.when(where, value).otherwise(0)).cast("long").alias(name)
 
     sums = spread.groupBy((F.col("hour") + F.col("after")).alias("hour"), "province").agg(
-        total(F.lit(1), own, "orders"),
+        total(F.col("orders"), own, "orders"),
         total(F.col("failed"), own, "failures"),
-        total(F.lit(1), ~own, "base_orders"),
+        total(F.col("orders"), ~own, "base_orders"),
         total(F.col("failed"), ~own, "base_failures"),
     )
     times = Fraction(str(factor))
